@@ -368,3 +368,78 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         audits.key_conflicts_of_cleaned(sessions.distinct(), WATCH_HISTORY.key, "watch_history"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# -- stages end to end -------------------------------------------------------
+
+
+def _mart_counts(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
+    return stages.mart_row_counts(spark, published)
+
+
+def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the source tables into silver, then publish the eight marts; rows per mart."""
+    layout = _source_layout(spark, data_dir, "gold_marts")
+    stages.silver_cleaning(spark, layout, paged_batch=False)
+    return _mart_counts(spark, stages.gold_marts(spark, layout))
+
+
+def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Layout:
+    """Empty storage except the stream landing, which is the watch_stream table."""
+    return Layout(storage.work_dir(spark, name), {"stream_landing": storage.table_path(data_dir, "watch_stream")})
+
+
+def _full_load_from(spark: SparkSession, data_dir: str, layout: Layout) -> None:
+    stages.full_load(spark, _table(spark, data_dir, "users"), _table(spark, data_dir, "movies"), layout)
+
+
+def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full mode end to end: snapshot dimensions, clean, rebuild gold; rows per mart."""
+    layout = _warehouse(spark, data_dir, "refresh_full")
+    published = stages.refresh(
+        spark, layout, stages.FULL,
+        users_source=lambda: _table(spark, data_dir, "users"),
+        movies_source=lambda: _table(spark, data_dir, "movies"),
+    )
+    return _mart_counts(spark, published)
+
+
+def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental mode after a full load: one session page, clean, rebuild gold; rows per mart."""
+    layout = _warehouse(spark, data_dir, "refresh_incremental")
+    _full_load_from(spark, data_dir, layout)
+    published = stages.refresh(spark, layout, stages.INCREMENTAL,
+                               sessions_source=lambda: _sessions_source(spark, data_dir))
+    return _mart_counts(spark, published)
+
+
+def refresh_stream_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream mode after a full load: no source reads, clean the landings, rebuild gold."""
+    layout = _warehouse(spark, data_dir, "refresh_stream_mode")
+    _full_load_from(spark, data_dir, layout)
+    return _mart_counts(spark, stages.refresh(spark, layout, stages.STREAM))
+
+
+def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two stream-mode refreshes on unchanged bronze: silver and gold counts and content compared."""
+    layout = _warehouse(spark, data_dir, "refresh_rerun")
+    _full_load_from(spark, data_dir, layout)
+    run_date = stages.today(spark)
+
+    def current() -> dict[str, DataFrame]:
+        silver = {
+            "movies": spark.read.parquet(layout.silver("movies")),
+            "users": spark.read.parquet(layout.silver("users")),
+            "watch_history": stages.read_silver_watch(spark, layout.silver("watch_history")),
+        }
+        return {**silver, **{m: spark.read.parquet(layout.gold(m)) for m in mart_ops.MARTS}}
+
+    stages.refresh(spark, layout, stages.STREAM, run_date=run_date)
+    snapshot_root = layout.state("first_run")
+    first = {}
+    for name, df in current().items():
+        storage.write_snapshot(df, f"{snapshot_root}/{name}")
+        first[name] = spark.read.parquet(f"{snapshot_root}/{name}")
+    stages.refresh(spark, layout, stages.STREAM, run_date=run_date)
+    second = current()
+    return storage.compare_tables(spark, first, second)

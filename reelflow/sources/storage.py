@@ -109,7 +109,10 @@ def write_by_day(df: DataFrame, path: str, mode: str, day_column: str = "watch_d
     Rebalancing by the day column groups each day's rows, and adaptive
     execution splits a day that holds a large share of the rows across tasks.
     """
-    df.hint("rebalance", day_column).write.mode(mode).partitionBy(day_column).parquet(path)
+    writer = df.hint("rebalance", day_column).write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.partitionBy(day_column).parquet(path)
 
 
 def read_by_day(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -141,3 +144,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Multiset equality of two tables with the same columns, decided on the cluster."""
+    cols = [F.col(f"`{c}`") for c in a.columns]
+    b = b.select(*cols)
+    return a.select(*cols).exceptAll(b).isEmpty() and b.exceptAll(a.select(*cols)).isEmpty()
+
+
+def compare_tables(spark: SparkSession, first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_first, rows_second, same_content) for tables present in both maps."""
+    rows = []
+    for name, a in first.items():
+        b = second[name]
+        rows.append((name, a.count(), b.count(), same_rows(a, b)))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_first bigint, rows_second bigint, same_content boolean"
+    )
