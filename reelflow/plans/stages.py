@@ -98,6 +98,16 @@ def read_silver_watch(spark: SparkSession, silver_path: str) -> DataFrame | None
     return storage.read_by_day(spark, silver_path, SILVER_WATCH_SCHEMA)
 
 
+def only_new_sessions(sessions: DataFrame, silver: DataFrame) -> DataFrame:
+    """Sessions whose id occurs in no silver partition; ids compare exactly, NULL equal to NULL.
+
+    A left anti-join on the id alone: only the id column of silver is read,
+    and the join is planned on hashed ids, so it scales with the two key sets.
+    """
+    known = silver.select(F.col("session_id").alias("__known"))
+    return sessions.join(known, sessions["session_id"].eqNullSafe(known["__known"]), "left_anti")
+
+
 def clean_watch_history(spark: SparkSession, landings: dict[str, DataFrame | None], silver_path: str,
                         run_date: dt.date, mode: str = APPEND_NEW) -> bool:
     """Add the cleaned sessions of the present landings to day-partitioned silver.
@@ -116,8 +126,7 @@ def clean_watch_history(spark: SparkSession, landings: dict[str, DataFrame | Non
     if mode == APPEND_NEW:
         silver = read_silver_watch(spark, silver_path)
         if silver is not None:
-            known = silver.select(F.col("session_id").alias("__known"))
-            new = new.join(known, new["session_id"].eqNullSafe(known["__known"]), "left_anti")
+            new = only_new_sessions(new, silver)
     elif mode != APPEND_ALL:
         raise ValueError(f"unknown mode {mode!r}")
     storage.write_by_day(stamp(new, run_date), silver_path, "append")
