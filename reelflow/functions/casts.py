@@ -33,6 +33,10 @@ TRUE_WORDS = ["t", "true", "y", "yes", "1"]
 FALSE_WORDS = ["f", "false", "n", "no", "0"]
 # A date is yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or T and anything.
 DATE_TEXT = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?$"
+# The calendar part of such a date.
+DATE_PREFIX = r"^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)"
+# Characters trimmed around boolean words.
+WHITESPACE = " \t\n\r\f\u000b"
 # A timestamp is such a date plus an optional h:m[:s] time after a space or T.
 TIMESTAMP_TEXT = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
 
@@ -48,7 +52,7 @@ def to_int(c: Column, dtype: DataType | None = None) -> Column:
     """Integer part toward zero; NULL for bad text, NaN or values beyond 32 bits."""
     if _is_text(dtype):
         whole = F.regexp_extract(c, INT_TEXT, 1)
-        return F.when(c.rlike(INT_TEXT), whole.try_cast(IntegerType()))
+        return F.when(whole != "", whole.try_cast(IntegerType()))
     if isinstance(dtype, (FloatType, DoubleType)):
         d = c.cast(DoubleType())
         ok = ~F.isnan(d) & (d > F.lit(float(_INT_MIN) - 1.0)) & (d < F.lit(float(_INT_MAX) + 1.0))
@@ -74,7 +78,7 @@ def to_bool(c: Column, dtype: DataType | None = None) -> Column:
     if isinstance(dtype, BooleanType):
         return c
     if _is_text(dtype):
-        word = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+        word = F.lower(F.btrim(c, F.lit(WHITESPACE)))
         return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
     if isinstance(dtype, NumericType):
         return F.when(c == 1, F.lit(True)).when(c == 0, F.lit(False))
@@ -98,9 +102,9 @@ def to_date(c: Column, dtype: DataType | None = None) -> Column:
         return F.to_date(c)
     if not _is_text(dtype):
         return F.lit(None).cast(DateType())
-    year, month, day = _ymd(c, DATE_TEXT)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(c.rlike(DATE_TEXT), iso.try_cast(DateType()))
+    # Spark's own date parsing reads yyyy, yyyy-m and yyyy-m-d (missing parts are 1)
+    # and gives NULL for impossible dates; the guard keeps it to exactly that grammar.
+    return F.when(c.rlike(DATE_TEXT), F.regexp_extract(c, DATE_PREFIX, 1).try_cast(DateType()))
 
 
 def to_timestamp_utc(c: Column, dtype: DataType | None = None) -> Column:
