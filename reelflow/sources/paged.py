@@ -46,9 +46,13 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
+def _day():
+    return F.expr("try_cast(watch_date AS DATE)")
+
+
 def page_order(columns: list[str]):
     """Sort expressions of the page order over the source's columns."""
-    first = [F.expr("try_cast(watch_date AS DATE)").asc_nulls_last(), F.col("session_id").asc_nulls_last()]
+    first = [_day().asc_nulls_last(), F.col("session_id").asc_nulls_last()]
     rest = [F.col(f"`{c}`").asc_nulls_last() for c in columns if c != "session_id"]
     return first + rest
 
@@ -105,11 +109,45 @@ class PagedIngest:
         return df.where(F.col(BATCH_COLUMN) <= last).select(*[f"`{c}`" for c in self.schema.fieldNames()])
 
     # -- one run -------------------------------------------------------
+    def pending_days(self, source: DataFrame, loaded: DataFrame) -> list[tuple[object, int]]:
+        """(day, rows not yet loaded) for every day with such rows, in page order.
+
+        Two per-day counts joined on the day: the result has one row per
+        calendar day, however many rows the tables hold.
+        """
+        src = source.groupBy(_day().alias("d")).agg(F.count(F.lit(1)).alias("n"))
+        got = loaded.groupBy(_day().alias("d")).agg(F.count(F.lit(1)).alias("m"))
+        diff = (src.join(got, src["d"].eqNullSafe(got["d"]), "left")
+                .select(src["d"].alias("d"), (src["n"] - F.coalesce(got["m"], F.lit(0))).alias("n"))
+                .where(F.col("n") > 0))
+        return sorted(((r["d"], int(r["n"])) for r in diff.collect()), key=lambda t: (t[0] is None, t[0]))
+
     def next_page(self, source: DataFrame) -> DataFrame:
+        """The first ``page_size`` rows, in page order, of the source rows not yet loaded.
+
+        Only the earliest days that hold unloaded rows, up to a page's worth,
+        take part in the multiset difference; on bronze that filter prunes
+        the day partitions.
+        """
         source = source.select(*[F.col(f"`{c}`").cast(self.schema[c].dataType) for c in self.schema.fieldNames()])
+        order = page_order(self.schema.fieldNames())
         loaded = self.committed()
-        pending = source if loaded is None else source.exceptAll(loaded)
-        return pending.orderBy(*page_order(self.schema.fieldNames())).limit(self.page_size)
+        if loaded is None:
+            return source.orderBy(*order).limit(self.page_size)
+        chosen, total = [], 0
+        for day, n in self.pending_days(source, loaded):
+            chosen.append(day)
+            total += n
+            if total >= self.page_size:
+                break
+        if not chosen:
+            return source.limit(0)
+        dated = [d for d in chosen if d is not None]
+        on_days = _day().isin(dated) if dated else F.lit(False)
+        if None in chosen:
+            on_days = on_days | _day().isNull()
+        pending = source.where(on_days).exceptAll(loaded.where(on_days))
+        return pending.orderBy(*order).limit(self.page_size)
 
     def run(self, source: DataFrame, stop_before_commit: bool = False) -> PageResult:
         """Load one page; an empty page writes nothing and leaves the cursor as it is."""
