@@ -35,6 +35,9 @@ VALUE_COLUMNS = [c for c in WATCH_HISTORY.columns if c != KEY]
 EPOCH = "epoch"
 SEED_EPOCH = -1
 SILVER_SCHEMA = WATCH_HISTORY.schema(with_audit=True)
+# Keeps state on local disk with incremental checkpoints, so state that grows
+# with the number of sessions is not bounded by executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _ordering_struct() -> F.Column:
@@ -76,8 +79,14 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 def start_silver_stream(spark: SparkSession, stream: DataFrame, silver_path: str, checkpoint_path: str,
                         run_date: dt.date, after_batch: Callable[[int], None] | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start maintaining silver sessions from ``stream``; ``after_batch`` runs after each epoch."""
+                        available_now: bool = True, rocksdb_state: bool = True) -> StreamingQuery:
+    """Start maintaining silver sessions from ``stream``; ``after_batch`` runs after each epoch.
+
+    ``rocksdb_state`` selects the RocksDB state store for the query (the
+    provider is fixed by the checkpoint when the query first starts).
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, epoch: int) -> None:
         _write_epoch(batch, silver_path, epoch, run_date)
