@@ -152,6 +152,29 @@ def unwatched_movies(watch: DataFrame, movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "title").join(watched, "movie_id", "left_anti")
 
 
+def user_country_insights(watch: DataFrame, users: DataFrame) -> DataFrame:
+    """Sessions, viewers and minutes per viewer's home country, ranked by minutes.
+
+    Sessions are folded to one row per user first, so a very active user is a
+    single row by the time the users dimension is joined; sessions of users
+    missing from the dimension (or with a NULL id) count under a NULL country.
+    """
+    per_user = watch.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(MINUTES).alias("m")
+    )
+    homes = users.select("user_id", "country")
+    return (
+        per_user.join(homes, "user_id", "left")
+        .groupBy("country")
+        .agg(
+            F.sum("n").alias("sessions"),
+            F.count("user_id").alias("viewers"),
+            F.sum("m").alias("total_watch_minutes"),
+        )
+        .orderBy(F.desc_nulls_last("total_watch_minutes"), F.asc_nulls_first("country"))
+    )
+
+
 def ranking(mart: str) -> list:
     """Sort order a mart is published in (empty for unsorted marts)."""
     orders = {

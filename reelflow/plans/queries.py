@@ -317,6 +317,13 @@ def mart_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_ops.totals_reconcile(silver_sessions(spark, data_dir))
 
 
+def user_country_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, viewers and minutes per viewer home country (from silver users)."""
+    run_date = stages.today(spark)
+    return mart_ops.user_country_insights(silver_sessions(spark, data_dir, run_date),
+                                          silver_users(spark, data_dir, run_date))
+
+
 def orphan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose movie id is NULL or not in the catalogue, per movie id."""
     return mart_ops.orphan_sessions(silver_sessions(spark, data_dir), silver_movies(spark, data_dir))

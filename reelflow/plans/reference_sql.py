@@ -237,3 +237,9 @@ ORDER BY TRY_CAST(watch_date AS DATE) ASC NULLS LAST, session_id ASC NULLS LAST,
   quality ASC NULLS LAST, location_country ASC NULLS LAST, is_download ASC NULLS LAST, user_rating ASC NULLS LAST
 LIMIT 10000"""
 SILVER_SESSIONS_TWICE_SQL = f"SELECT * FROM ({SILVER_SESSIONS_SQL}) UNION ALL SELECT * FROM ({SILVER_SESSIONS_SQL})"
+
+USER_COUNTRY_INSIGHTS_SQL = f"""WITH s AS ({SILVER_SESSIONS_SQL}), u AS ({SILVER_USERS_SQL})
+SELECT u.country, COUNT(*) AS sessions, COUNT(DISTINCT s.user_id) AS viewers,
+  CAST(SUM(s.watch_duration_minutes) AS BIGINT) AS total_watch_minutes
+FROM s LEFT JOIN u ON s.user_id = u.user_id GROUP BY u.country
+ORDER BY total_watch_minutes DESC NULLS LAST, u.country NULLS FIRST"""
