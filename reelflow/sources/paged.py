@@ -122,20 +122,25 @@ class PagedIngest:
                 .where(F.col("n") > 0))
         return sorted(((r["d"], int(r["n"])) for r in diff.collect()), key=lambda t: (t[0] is None, t[0]))
 
-    def next_page(self, source: DataFrame) -> DataFrame:
+    def _typed(self, source: DataFrame) -> DataFrame:
+        return source.select(*[F.col(f"`{c}`").cast(self.schema[c].dataType) for c in self.schema.fieldNames()])
+
+    def next_page(self, source: DataFrame, loaded: DataFrame | None = None,
+                  days: list[tuple[object, int]] | None = None) -> DataFrame:
         """The first ``page_size`` rows, in page order, of the source rows not yet loaded.
 
         Only the earliest days that hold unloaded rows, up to a page's worth,
         take part in the multiset difference; on bronze that filter prunes
         the day partitions.
         """
-        source = source.select(*[F.col(f"`{c}`").cast(self.schema[c].dataType) for c in self.schema.fieldNames()])
+        source = self._typed(source)
         order = page_order(self.schema.fieldNames())
-        loaded = self.committed()
+        loaded = self.committed() if loaded is None else loaded
         if loaded is None:
             return source.orderBy(*order).limit(self.page_size)
+        days = self.pending_days(source, loaded) if days is None else days
         chosen, total = [], 0
-        for day, n in self.pending_days(source, loaded):
+        for day, n in days:
             chosen.append(day)
             total += n
             if total >= self.page_size:
@@ -153,9 +158,13 @@ class PagedIngest:
         """Load one page; an empty page writes nothing and leaves the cursor as it is."""
         last, cursor = self.last_commit()
         batch_id = last + 1
-        if cursor > 0 and source.count() <= cursor:
-            return PageResult(batch_id, cursor, 0)
-        page = self.next_page(source).persist()
+        loaded = self.committed()
+        days = None
+        if loaded is not None:
+            days = self.pending_days(self._typed(source), loaded)
+            if not days:
+                return PageResult(batch_id, cursor, 0)
+        page = self.next_page(source, loaded, days).persist()
         try:
             rows = page.count()
             if rows == 0:
