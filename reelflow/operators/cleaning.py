@@ -93,7 +93,7 @@ def keep_smallest_per_key(df: DataFrame, key: str, order: list[str] | None = Non
     WindowGroupLimit before the shuffle, so a hot key is cut down to one row per
     map task before it is exchanged and never lands whole in one task.
     """
-    order = order or df.columns
+    order = [c for c in (order or df.columns) if c != key] or [key]
     w = Window.partitionBy(F.col(f"`{key}`")).orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in order])
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
