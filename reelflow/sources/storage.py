@@ -43,14 +43,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test session) is a private
-    folder created and registered as the checkpoint directory.
+    Only a local session that names none gets a private folder, registered as
+    its checkpoint directory; on a cluster the setting is required, because a
+    folder on one machine is not shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for job state and outputs")
         root = tempfile.mkdtemp(prefix="reelflow-")
         spark.sparkContext.setCheckpointDir(root)
         log.warning("spark.checkpoint.dir is unset; using %s", root)
