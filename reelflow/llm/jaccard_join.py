@@ -9,7 +9,7 @@ replicated to the class below, as a linked partner may lie there.
 
 In each region one document is the pivot. Those within the threshold of it link to it and need no
 comparison with each other. By the triangle inequality the others can only link
-to documents at a similar distance from the pivot; these are joined again, around new pivots, until none is left.
+to documents at a similar distance from the pivot; these are joined again, in cells of neighbouring distances.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 CACHED_WORDS = 500_000
 CLASS_RATIO = 1.5
 SPARE_PARTS = 1
+CHUNK_ROWS = 256
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -116,6 +117,51 @@ def components(links: DataFrame, path: str) -> DataFrame:
         edges = small.union(least.select("a", "m")).distinct()
 
 
+def _links_beyond_pivots(placed: DataFrame, bodies: DataFrame, percent: int, path: str) -> DataFrame:
+    """(a, b) links between documents of a region that its pivot leaves open.
+
+    ``placed`` has region, set_id, d and linked. Where every document links to the pivot, nothing is left to do.
+    Otherwise the rest is ordered by distance to the pivot and cut into chunks; only chunks whose distances come
+    within the threshold of each other can hold links, and each such pair of chunks is one bounded task.
+    Regions with the same documents are compared once. A task returns a spanning forest of its links, not all pairs.
+    """
+    reach = 1 - percent / 100 + 1e-9
+    regions = placed.groupBy("region").agg(
+        F.min(F.when(~F.col("linked"), F.col("d"))).alias("nearest"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y"))
+    regions = regions.where("nearest IS NOT NULL AND n > 1").groupBy("n", "x", "y").agg(
+        F.min(F.struct("region", "nearest")).alias("r")).select("r.*")
+    by_distance = Window.partitionBy("region").orderBy("d", "set_id")
+    left = _saved(placed.join(regions, "region").where(F.col("d") >= F.col("nearest") - reach).select(
+        "region", "set_id", "d", F.floor((F.row_number().over(by_distance) - 1) / CHUNK_ROWS).alias("chunk")), path)
+    spans = left.groupBy("region", "chunk").agg(F.min("d").alias("low"), F.max("d").alias("high"), F.count("*").alias("n"))
+    later = spans.select("region", F.col("chunk").alias("other"), F.col("low").alias("other_low"), F.col("n").alias("other_n"))
+    cells = spans.join(later, "region").where(
+        (F.col("chunk") <= F.col("other")) & (F.col("other_low") - F.col("high") <= reach) & (F.col("n") + F.col("other_n") > 2)
+    ).select("region", F.col("chunk").alias("one"), "other", F.explode(F.array_distinct(F.array("chunk", "other"))).alias("chunk"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, chunk = cell["set_id"].to_numpy(), cell["chunk"].to_numpy()
+        sets = [np.frombuffer(b.as_buffer(), np.uint64) for b in cell["body"]]
+        inner, outer = np.flatnonzero(chunk == chunk.max()), np.flatnonzero(chunk == chunk.min())
+        values, owner = np.concatenate([sets[i] for i in inner]), np.repeat(np.arange(len(inner)), [len(sets[i]) for i in inner])
+        order = np.argsort(values)
+        values, owner, sizes = values[order], owner[order], np.array([len(sets[i]) for i in inner])
+        group, found = np.arange(len(ids)), []
+        for i in outer:
+            low = np.searchsorted(values, sets[i])
+            n = np.searchsorted(values, sets[i], "right") - low
+            both = np.bincount(owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(inner))
+            for k in inner[100 * both >= percent * (sizes + len(sets[i]) - both)]:
+                if group[i] != group[k]:
+                    found.append((ids[i], ids[k]))
+                    group[group == group[k]] = group[i]
+        return pa.table({name: pa.array([f[k] for f in found], pa.int64()) for k, name in enumerate("ab")})
+
+    return left.join(cells, ["region", "chunk"]).join(bodies, "set_id").select(
+        "region", "one", "other", "chunk", "set_id", "body").groupBy("region", "one", "other").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Group documents by links: shingle sets whose intersection is at least ``percent`` % of their union.
@@ -180,31 +226,10 @@ def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, i
             .select("set_id", "pivot", distance("body", "other").alias("d"))
             .select("set_id", "pivot", F.abs("d").alias("d"), (F.col("d") >= 0).alias("linked")), f"{path}/{name}")
 
-    first = measured(members, "round-0")
+    first = measured(members, "pivots")
     links = first.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
-    reach = 1 - percent / 100 + 1e-9
-    # Regions in which a document is too far from the pivot, with the documents that it could still link to.
-    placed = members.join(first, ["set_id", "pivot"])
-    far = placed.where("NOT linked").groupBy("region").agg(F.min("d").alias("nearest"))
-    open_ = placed.join(far, "region").where(F.col("d") >= F.col("nearest") - reach).select("region", "set_id", "d")
-    for step in count(1):
-        roots = components(links, f"{path}/components-{step}")
-        named = open_.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "region", "set_id", "d", F.coalesce("root", "set_id").alias("root"))
-        mixed = named.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        order = Window.partitionBy("region").orderBy(F.desc("root"), "set_id")
-        open_ = _saved(named.join(mixed.select("region"), "region").withColumn("n", F.row_number().over(order)),
-                       f"{path}/open-{step}")
-        if open_.isEmpty():
-            break
-        # More pivots in each round, so that many distant documents in one region take few rounds.
-        pivots = open_.where(F.col("n") <= 4**step).select(
-            "region", F.col("set_id").alias("pivot"), F.col("root").alias("pivot_root"), F.col("d").alias("pivot_d"), F.col("n").alias("pivot_n"))
-        pairs = open_.join(pivots, "region").where(
-            (F.col("root") != F.col("pivot_root")) & (F.col("n") > F.col("pivot_n")) & (F.abs(F.col("d") - F.col("pivot_d")) <= reach))
-        found = measured(pairs, f"round-{step}").where("linked")
-        links = links.union(found.select("set_id", "pivot"))
-        open_ = open_.where(F.col("n") > 4**step).select("region", "set_id", "d")
+    links = links.union(_links_beyond_pivots(members.join(first, ["set_id", "pivot"]), bodies, percent, f"{path}/cells"))
+    roots = components(links, f"{path}/components")
 
     named = sets.select("doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("root", "set_id").alias("root"))
