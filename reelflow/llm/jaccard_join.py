@@ -8,8 +8,7 @@ the region of that part. Documents near a bound of the size classes are
 replicated to the class below, as a linked partner may lie there.
 
 In each region one document is the pivot. Those within the threshold of it link to it and need no
-comparison with each other. By the triangle inequality the others can only link
-to documents at a similar distance from the pivot; these are joined again, in cells of neighbouring distances.
+comparison with each other. What this leaves open is joined again in cells of similar set sizes.
 """
 
 from __future__ import annotations
@@ -117,28 +116,27 @@ def components(links: DataFrame, path: str) -> DataFrame:
         edges = small.union(least.select("a", "m")).distinct()
 
 
-def _links_beyond_pivots(placed: DataFrame, bodies: DataFrame, percent: int, path: str) -> DataFrame:
-    """(a, b) links between documents of a region that its pivot leaves open.
+def _links_beyond_pivots(first: DataFrame, bodies: DataFrame, percent: int, path: str) -> DataFrame:
+    """(a, b) links between documents that the comparisons with their pivots leave open.
 
-    ``placed`` has region, set_id, d and linked. Where every document links to the pivot, nothing is left to do.
-    Otherwise the rest is ordered by distance to the pivot and cut into chunks; only chunks whose distances come
-    within the threshold of each other can hold links, and each such pair of chunks is one bounded task.
-    Regions with the same documents are compared once. A task returns a spanning forest of its links, not all pairs.
+    ``first`` has set_id, pivot and linked. Regions that share documents form a family. Where all of
+    a family link to their pivots, nothing is left to do. Any other family is ordered by set size and cut into
+    chunks. By the triangle inequality for the distance to a set that holds all others, linked sets have
+    similar sizes, so only chunks of similar sizes are compared, and each pair of chunks is one bounded
+    task. A task returns a spanning forest of its links, not all pairs.
     """
-    reach = 1 - percent / 100 + 1e-9
-    regions = placed.groupBy("region").agg(
-        F.min(F.when(~F.col("linked"), F.col("d"))).alias("nearest"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y"))
-    regions = regions.where("nearest IS NOT NULL AND n > 1").groupBy("n", "x", "y").agg(
-        F.min(F.struct("region", "nearest")).alias("r")).select("r.*")
-    by_distance = Window.partitionBy("region").orderBy("d", "set_id")
-    left = _saved(placed.join(regions, "region").where(F.col("d") >= F.col("nearest") - reach).select(
-        "region", "set_id", "d", F.floor((F.row_number().over(by_distance) - 1) / CHUNK_ROWS).alias("chunk")), path)
-    spans = left.groupBy("region", "chunk").agg(F.min("d").alias("low"), F.max("d").alias("high"), F.count("*").alias("n"))
-    later = spans.select("region", F.col("chunk").alias("other"), F.col("low").alias("other_low"), F.col("n").alias("other_n"))
-    cells = spans.join(later, "region").where(
-        (F.col("chunk") <= F.col("other")) & (F.col("other_low") - F.col("high") <= reach) & (F.col("n") + F.col("other_n") > 2)
-    ).select("region", F.col("chunk").alias("one"), "other", F.explode(F.array_distinct(F.array("chunk", "other"))).alias("chunk"))
+    others = components(first.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")), f"{path}/families")
+    family = others.union(others.select("root", "root").distinct()).toDF("set_id", "family")
+    unsettled = first.where("NOT linked").join(family, "set_id").select("family").distinct()
+    by_size = Window.partitionBy("family").orderBy("size", "set_id")
+    left = _saved(
+        family.join(unsettled, "family").join(bodies.select("set_id", F.octet_length("body").alias("size")), "set_id")
+        .withColumn("chunk", F.floor((F.row_number().over(by_size) - 1) / CHUNK_ROWS)), f"{path}/open")
+    spans = left.groupBy("family", "chunk").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    later = spans.select("family", F.col("chunk").alias("other"), F.col("low").alias("other_low"))
+    cells = spans.join(later, "family").where(
+        (F.col("chunk") <= F.col("other")) & (F.col("other_low") * percent <= F.col("high") * 100)
+    ).select("family", F.col("chunk").alias("one"), "other", F.explode(F.array_distinct(F.array("chunk", "other"))).alias("chunk"))
 
     def compare(cell: pa.Table) -> pa.Table:
         ids, chunk = cell["set_id"].to_numpy(), cell["chunk"].to_numpy()
@@ -158,8 +156,8 @@ def _links_beyond_pivots(placed: DataFrame, bodies: DataFrame, percent: int, pat
                     group[group == group[k]] = group[i]
         return pa.table({name: pa.array([f[k] for f in found], pa.int64()) for k, name in enumerate("ab")})
 
-    return left.join(cells, ["region", "chunk"]).join(bodies, "set_id").select(
-        "region", "one", "other", "chunk", "set_id", "body").groupBy("region", "one", "other").applyInArrow(compare, "a bigint, b bigint")
+    return left.join(cells, ["family", "chunk"]).join(bodies, "set_id").select(
+        "family", "one", "other", "chunk", "set_id", "body").groupBy("family", "one", "other").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, id_column: str = "doc_id",
@@ -207,28 +205,20 @@ def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, i
     bodies = _saved(docs.join(samples, "doc_id").select("set_id", shingles("text").alias("body")).dropDuplicates(["set_id"]),
                     f"{path}/bodies")
 
-    @F.arrow_udf("double")
-    def distance(left: pa.Array, right: pa.Array) -> pa.Array:
+    @F.arrow_udf("boolean")
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left, right):
             a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
             both = len(np.intersect1d(a, b, assume_unique=True))
-            union = len(a) + len(b) - both
-            # Linked pairs are told by whole numbers; the distance itself only bounds windows.
-            out.append((1 - both / union) * (1 if 100 * both >= percent * union else -1) if both < union else 0.0)
-        return pa.array(out, pa.float64())
-
-    def measured(pairs: DataFrame, name: str) -> DataFrame:
-        """(set_id, pivot, d, linked) of distinct pairs."""
-        return _saved(
-            pairs.select("set_id", "pivot").distinct().join(bodies, "set_id")
-            .join(bodies.select(F.col("set_id").alias("pivot"), F.col("body").alias("other")), "pivot")
-            .select("set_id", "pivot", distance("body", "other").alias("d"))
-            .select("set_id", "pivot", F.abs("d").alias("d"), (F.col("d") >= 0).alias("linked")), f"{path}/{name}")
-
-    first = measured(members, "pivots")
+            out.append(100 * both >= percent * (len(a) + len(b) - both))
+        return pa.array(out, pa.bool_())
+
+    other = bodies.select(F.col("set_id").alias("pivot"), F.col("body").alias("other"))
+    first = _saved(members.select("set_id", "pivot").distinct().join(bodies, "set_id").join(other, "pivot").select(
+        "set_id", "pivot", linked("body", "other").alias("linked")), f"{path}/pivots")
     links = first.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
-    links = links.union(_links_beyond_pivots(members.join(first, ["set_id", "pivot"]), bodies, percent, f"{path}/cells"))
+    links = links.union(_links_beyond_pivots(first, bodies, percent, f"{path}/cells"))
     roots = components(links, f"{path}/components")
 
     named = sets.select("doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
