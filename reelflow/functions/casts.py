@@ -25,20 +25,20 @@ from pyspark.sql.types import (
 )
 
 # Integer text: optional sign, digits, optional fraction, white space around.
-INT_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+INT_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*\z"
 # Decimal or exponent text, white space around; no NaN, Infinity, hex or suffixes.
-FLOAT_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+FLOAT_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Words read as true and as false, compared after trimming, in any case.
 TRUE_WORDS = ["t", "true", "y", "yes", "1"]
 FALSE_WORDS = ["f", "false", "n", "no", "0"]
 # A date is yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or T and anything.
-DATE_TEXT = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?$"
+DATE_TEXT = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?\z"
 # The calendar part of such a date.
 DATE_PREFIX = r"^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)"
 # Characters trimmed around boolean words.
 WHITESPACE = " \t\n\r\f\u000b"
 # A timestamp is such a date plus an optional h:m[:s] time after a space or T.
-TIMESTAMP_TEXT = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
+TIMESTAMP_TEXT = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?\z"
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1

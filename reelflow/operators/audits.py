@@ -6,7 +6,7 @@ the per-column results unpivoted by ``stack``; no report collects rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
@@ -122,3 +122,24 @@ def landing_check(spark: SparkSession, landings: dict[str, DataFrame | None],
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def landing_lag(stream: DataFrame) -> DataFrame:
+    """Deliveries per UTC day of ``event_time`` with percentiles of their lag in seconds.
+
+    A percentile is the smallest lag that at least that share of the day's rows do not exceed. Rows are ranked
+    within each second of lag, above the number of rows in earlier seconds, so no task sorts a whole day.
+    """
+    seen, got = F.unix_micros("event_time"), F.unix_micros("received_at")
+    lags = stream.select(F.date_from_unix_date(F.floor(seen / 86_400_000_000).cast("int")).alias("event_day"), (got - seen).alias("lag"))
+    counts = lags.groupBy("event_day", "lag").agg(F.count("*").alias("n")).withColumn("second", F.floor(F.col("lag") / 1_000_000))
+    days = Window.partitionBy("event_day")
+    seconds = counts.groupBy("event_day", "second").agg(F.sum("n").alias("of_second")).select(
+        "event_day", "second", F.sum("of_second").over(days).alias("deliveries"),
+        (F.sum("of_second").over(days.orderBy("second")) - F.col("of_second")).alias("before"))
+    ranked = counts.join(seconds, ["event_day", "second"]).withColumn(
+        "upto", F.col("before") + F.sum("n").over(Window.partitionBy("event_day", "second").orderBy("lag")))
+    return ranked.groupBy("event_day").agg(
+        F.max("deliveries").alias("deliveries"),
+        *[(F.min(F.when(F.col("upto") * 100 >= F.col("deliveries") * p, F.col("lag"))) / 1e6).alias(f"p{p}_seconds") for p in (50, 95, 99)],
+        (F.max("lag") / 1e6).alias("max_seconds"))

@@ -132,13 +132,14 @@ def completion_rate(watch: DataFrame) -> DataFrame:
 def orphan_sessions(watch: DataFrame, movies: DataFrame) -> DataFrame:
     """Sessions that title marts drop: movie id NULL or not in the catalogue.
 
-    Sessions are first folded to one row per (movie, user), so the anti-join
-    and the final grouping see at most that many rows even for a hot title.
+    The orphan ids are found among the distinct movie ids first, so that sessions
+    of known titles, a hot one included, are dropped before anything is grouped.
     """
-    pairs = watch.groupBy("movie_id", "user_id").agg(
+    lost = watch.select("movie_id").distinct().join(movies.select("movie_id"), "movie_id", "left_anti").select(
+        F.col("movie_id").alias("_lost"))
+    orphans = watch.join(lost, watch["movie_id"].eqNullSafe(lost["_lost"]), "left_semi").groupBy("movie_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(MINUTES).alias("m")
     )
-    orphans = pairs.join(movies.select("movie_id"), "movie_id", "left_anti")
     return orphans.groupBy("movie_id").agg(
         F.sum("n").alias("sessions"),
         F.sum("m").alias("total_watch_minutes"),

@@ -25,7 +25,7 @@ from reelflow.operators.cleaning import apply_contract, clean_table, stamp
 from reelflow.plans import stages
 from reelflow.plans.layout import Layout
 from reelflow.sources import storage
-from reelflow.sources.paged import PagedIngest, SimulatedStop
+from reelflow.sources.paged import PagedIngest
 
 # -- inputs ----------------------------------------------------------------
 
@@ -130,7 +130,7 @@ def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stage on empty silver; rows and distinct keys of each silver table."""
     layout = _source_layout(spark, data_dir, "silver_cleaning")
-    stages.silver_cleaning(spark, layout, paged_batch=False)
+    stages.silver_cleaning(spark, layout)
     tables = {
         "movies": (spark.read.parquet(layout.silver("movies")), MOVIES.key),
         "users": (spark.read.parquet(layout.silver("users")), USERS.key),
@@ -209,32 +209,6 @@ def ingest_watch_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze_readback(ingest)
 
 
-# Pages after which the crash-replay job stops before committing.
-STOP_AFTER_PAGES = (0, 1)
-
-
-def ingest_watch_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the source while stopping between write and commit after pages 0 and 1.
-
-    Each stop is followed by a restart with a new ingest object that knows only
-    what storage holds; the final bronze equals an uninterrupted drain.
-    """
-    path = Layout(storage.work_dir(spark, "ingest_watch_crash_replay")).batch_landing
-    source = _sessions_source(spark, data_dir)
-    pending_stops = list(STOP_AFTER_PAGES)
-    while True:
-        ingest = PagedIngest(spark, path)
-        batch = ingest.last_commit()[0] + 1
-        try:
-            result = ingest.run(source, stop_before_commit=bool(pending_stops) and batch == pending_stops[0])
-        except SimulatedStop:
-            pending_stops.pop(0)
-            continue
-        if result.rows == 0:
-            break
-    return _bronze_readback(PagedIngest(spark, path))
-
-
 def day_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions written by day with overwrite, then appended again, read back by name."""
     path = storage.work_dir(spark, "day_partitioned_write")
@@ -387,7 +361,7 @@ def _mart_counts(spark: SparkSession, published: dict[str, DataFrame]) -> DataFr
 def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the source tables into silver, then publish the eight marts; rows per mart."""
     layout = _source_layout(spark, data_dir, "gold_marts")
-    stages.silver_cleaning(spark, layout, paged_batch=False)
+    stages.silver_cleaning(spark, layout)
     return _mart_counts(spark, stages.gold_marts(spark, layout))
 
 
@@ -450,3 +424,17 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.refresh(spark, layout, stages.STREAM, run_date=run_date)
     second = current()
     return storage.compare_tables(spark, first, second)
+
+
+def refresh_plain_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and minutes of each mart after a refresh whose batch landing another team wrote as plain Parquet."""
+    layout = Layout(storage.work_dir(spark, "refresh_plain_landing"))
+    stages.full_load(spark, storage.read_table(spark, data_dir, "users"), storage.read_table(spark, data_dir, "movies"), layout)
+    storage.write_snapshot(storage.read_table(spark, data_dir, "watch_history"), layout.batch_landing)
+    storage.write_snapshot(storage.read_table(spark, data_dir, "watch_stream"), layout.stream_landing)
+    return stages.mart_totals(stages.refresh(spark, layout, stages.STREAM))
+
+
+def stream_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sessions reach the stream landing, per UTC day of viewing."""
+    return audits.landing_lag(storage.read_table(spark, data_dir, "watch_stream"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.contracts import MOVIES, USERS, WATCH_HISTORY
+from reelflow.functions.text import blank_to_null
 from reelflow.operators import marts as mart_ops
 from reelflow.operators.cleaning import (
     apply_contract,
@@ -26,6 +28,7 @@ from reelflow.operators.cleaning import (
 from reelflow.plans.layout import Layout
 from reelflow.sources import storage
 from reelflow.sources.paged import PagedIngest, read_bronze_watch
+from reelflow.streaming import sessions
 
 log = logging.getLogger(__name__)
 
@@ -85,27 +88,28 @@ def merge_landings(landings: list[DataFrame]) -> DataFrame:
 
 
 def read_landings(spark: SparkSession, batch_path: str | None, stream_path: str | None,
-                  paged_batch: bool = False) -> dict[str, DataFrame | None]:
+                  ) -> dict[str, DataFrame | None]:
     """The batch and stream landings that exist; an absent one maps to None."""
-    batch = None
-    if batch_path is not None:
-        batch = read_bronze_watch(spark, batch_path) if paged_batch else storage.read_optional(spark, batch_path)
+    batch = read_bronze_watch(spark, batch_path) if batch_path is not None else None
     stream = storage.read_optional(spark, stream_path) if stream_path is not None else None
     return {"batch": batch, "stream": stream}
 
 
 def read_silver_watch(spark: SparkSession, silver_path: str) -> DataFrame | None:
+    """Silver sessions, or None when there are none; a table that a stream maintains gives one row per session."""
+    if sessions.epochs(spark, silver_path):
+        return sessions.read_silver(spark, silver_path)
     return storage.read_by_day(spark, silver_path, SILVER_WATCH_SCHEMA)
 
 
-def only_new_sessions(sessions: DataFrame, silver: DataFrame) -> DataFrame:
-    """Sessions whose id occurs in no silver partition; ids compare exactly, NULL equal to NULL.
+def only_new_sessions(rows: DataFrame, silver: DataFrame) -> DataFrame:
+    """Raw or cleaned sessions whose id occurs in no silver partition; ids compare exactly, NULL and '' as equal.
 
     A left anti-join on the id alone: only the id column of silver is read,
     and the join is planned on hashed ids, so it scales with the two key sets.
     """
     known = silver.select(F.col("session_id").alias("__known"))
-    return sessions.join(known, sessions["session_id"].eqNullSafe(known["__known"]), "left_anti")
+    return rows.join(known, blank_to_null(rows["session_id"]).eqNullSafe(known["__known"]), "left_anti")
 
 
 def clean_watch_history(spark: SparkSession, landings: dict[str, DataFrame | None], silver_path: str,
@@ -122,24 +126,28 @@ def clean_watch_history(spark: SparkSession, landings: dict[str, DataFrame | Non
     if not present:
         log.info("no session landing present; silver sessions left as they are")
         return False
-    new = merge_landings(present)
-    if mode == APPEND_NEW:
-        silver = read_silver_watch(spark, silver_path)
-        if silver is not None:
-            new = only_new_sessions(new, silver)
-    elif mode != APPEND_ALL:
+    if mode not in (APPEND_NEW, APPEND_ALL):
         raise ValueError(f"unknown mode {mode!r}")
-    storage.write_by_day(stamp(new, run_date), silver_path, "append")
+    silver = read_silver_watch(spark, silver_path)
+    if mode == APPEND_NEW and silver is not None:
+        # Known sessions go before the costly typing and deduplication of the rest.
+        present = [only_new_sessions(df, silver) if WATCH_HISTORY.key in df.columns else df for df in present]
+    new = merge_landings(present)
+    streamed = sessions.epochs(spark, silver_path)
+    if streamed:
+        sessions.write_epoch(new, silver_path, min([sessions.SEED_EPOCH, *streamed]) - 1, run_date)
+    else:
+        storage.write_by_day(stamp(new, run_date), silver_path, "append")
     return True
 
 
 def silver_cleaning(spark: SparkSession, layout: Layout, run_date: dt.date | None = None,
-                    mode: str = APPEND_NEW, paged_batch: bool = True) -> dt.date:
+                    mode: str = APPEND_NEW) -> dt.date:
     """Cleaning stage: movies, users, then sessions, all with one run date."""
     run_date = run_date or today(spark)
     clean_dimension(spark, layout.bronze_movies, layout.silver("movies"), MOVIES, run_date)
     clean_dimension(spark, layout.bronze_users, layout.silver("users"), USERS, run_date)
-    landings = read_landings(spark, layout.batch_landing, layout.stream_landing, paged_batch=paged_batch)
+    landings = read_landings(spark, layout.batch_landing, layout.stream_landing)
     clean_watch_history(spark, landings, layout.silver("watch_history"), run_date, mode)
     return run_date
 
@@ -187,6 +195,14 @@ def mart_row_counts(spark: SparkSession, published: dict[str, DataFrame]) -> Dat
     return out
 
 
+def mart_totals(published: dict[str, DataFrame]) -> DataFrame:
+    """(mart, rows, total_watch_minutes) of published marts; no minutes for a mart without that column."""
+    frames = [df.agg(F.count(F.lit(1)).alias("rows"), (
+        F.sum("total_watch_minutes") if "total_watch_minutes" in df.columns else F.lit(None)).cast("long").alias("total_watch_minutes"))
+        .select(F.lit(name).alias("mart"), "rows", "total_watch_minutes") for name, df in published.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
 # -- end-to-end refresh ----------------------------------------------------
 
 FULL = "FULL"

@@ -20,19 +20,16 @@ def _literal(text: str) -> str:
 
 
 def slice_predicates(key: str, boundaries: list[str]) -> list[str]:
-    """WHERE clauses that split a relation on a text key into contiguous ranges.
+    """WHERE clauses that give every row of a relation exactly one slice.
 
-    The first slice also holds NULL keys, so every row, whatever its key,
-    falls in exactly one slice.
+    One CASE expression numbers the slices, so whatever order the database gives
+    text, and for NULL keys too, no row falls in two slices or in none.
     """
-    k = quote(key)
     cuts = sorted(set(boundaries))
     if not cuts:
         return ["1 = 1"]
-    preds = [f"({k} < {_literal(cuts[0])} OR {k} IS NULL)"]
-    preds += [f"({k} >= {_literal(lo)} AND {k} < {_literal(hi)})" for lo, hi in zip(cuts[:-1], cuts[1:])]
-    preds.append(f"{k} >= {_literal(cuts[-1])}")
-    return preds
+    cases = " ".join(f"WHEN {quote(key)} < {_literal(cut)} THEN {n}" for n, cut in enumerate(cuts))
+    return [f"CASE {cases} ELSE {len(cuts)} END = {n}" for n in range(len(cuts) + 1)]
 
 
 def read_relation(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -55,14 +52,17 @@ def read_relation(spark: SparkSession, url: str, table: str, properties: dict[st
 
 
 def page_sql(table: str, columns: list[str], offset: int, size: int,
-             date_column: str = "watch_date", key: str = "session_id") -> str:
+             date_column: str = "watch_date", key: str = "session_id",
+             date_sql: str | None = None, collation: str | None = None) -> str:
     """One ordered page: the date ascending with NULLs last, the key, then every other column.
 
     ``OFFSET .. ROWS FETCH NEXT .. ROWS ONLY`` is standard SQL, accepted by
-    PostgreSQL and by embedded databases alike.
+    PostgreSQL and by embedded databases alike. ``date_sql`` replaces the plain cast where
+    the column may hold text that is no date, and ``collation`` names the database's binary order of text.
     """
-    order = [f"CAST({quote(date_column)} AS DATE) ASC NULLS LAST", f"{quote(key)} ASC NULLS LAST"]
-    order += [f"{quote(c)} ASC NULLS LAST" for c in columns if c != key]
+    by = f" COLLATE {collation}" if collation else ""
+    order = [f"{date_sql or f'CAST({quote(date_column)} AS DATE)'} ASC NULLS LAST"]
+    order += [f"{quote(c)}{by} ASC NULLS LAST" for c in [key, *(c for c in columns if c != key)]]
     cols = ", ".join(quote(c) for c in columns)
     return (f"SELECT {cols} FROM {table} ORDER BY {', '.join(order)} "
             f"OFFSET {int(offset)} ROWS FETCH NEXT {int(size)} ROWS ONLY")

@@ -57,10 +57,6 @@ def page_order(columns: list[str]):
     return first + rest
 
 
-class SimulatedStop(RuntimeError):
-    """Raised by a run asked to stop between writing a page and committing it."""
-
-
 @dataclass
 class PageResult:
     batch_id: int
@@ -106,7 +102,7 @@ class PagedIngest:
         df = storage.read_optional(self.spark, self.bronze_path, full)
         if df is None:
             return None
-        return df.where(F.col(BATCH_COLUMN) <= last).select(*[f"`{c}`" for c in self.schema.fieldNames()])
+        return storage.decode_day(df.where(F.col(BATCH_COLUMN) <= last)).select(*[f"`{c}`" for c in self.schema.fieldNames()])
 
     # -- one run -------------------------------------------------------
     def pending_days(self, source: DataFrame, loaded: DataFrame) -> list[tuple[object, int]]:
@@ -154,7 +150,7 @@ class PagedIngest:
         pending = source.where(on_days).exceptAll(loaded.where(on_days))
         return pending.orderBy(*order).limit(self.page_size)
 
-    def run(self, source: DataFrame, stop_before_commit: bool = False) -> PageResult:
+    def run(self, source: DataFrame) -> PageResult:
         """Load one page; an empty page writes nothing and leaves the cursor as it is."""
         last, cursor = self.last_commit()
         batch_id = last + 1
@@ -169,15 +165,13 @@ class PagedIngest:
             rows = page.count()
             if rows == 0:
                 return PageResult(batch_id, cursor, 0)
-            out = page.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            out = storage.encode_day(page).withColumn(BATCH_COLUMN, F.lit(batch_id))
             if batch_id == 0:
                 (out.hint("rebalance", "watch_date").write.mode("overwrite")
                  .option("partitionOverwriteMode", "static")
                  .partitionBy(BATCH_COLUMN, "watch_date").parquet(self.bronze_path))
             else:
                 storage.write_by_day(page, f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}", "overwrite")
-            if stop_before_commit:
-                raise SimulatedStop(f"stopped after writing page {batch_id}, before its commit")
             self._commit(batch_id, cursor + rows, rows)
             return PageResult(batch_id, cursor, rows)
         finally:
@@ -199,5 +193,12 @@ class PagedIngest:
 
 
 def read_bronze_watch(spark: SparkSession, bronze_path: str) -> DataFrame | None:
-    """The committed rows of a paged bronze table, or None when it holds none."""
-    return PagedIngest(spark, bronze_path).committed()
+    """The session rows of a bronze landing, or None when it holds none.
+
+    Of a table that the paged ingest writes, only committed pages count. Any other Parquet
+    table, as another team may write it, is read whole with its own schema.
+    """
+    folders = storage.list_dirs(spark, bronze_path)
+    if any(f == "_commits" or f.startswith(f"{BATCH_COLUMN}=") for f in folders):
+        return PagedIngest(spark, bronze_path).committed()
+    return storage.read_optional(spark, bronze_path)

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# Catalog database of the published marts.
+GOLD_DATABASE = "reelflow_gold"
+
 # Error classes that mean "nothing is there yet" when reading a path.
 ABSENT_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -106,38 +109,53 @@ def write_dimension(df: DataFrame, path: str) -> None:
     df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
+def encode_day(df: DataFrame, day_column: str = "watch_date") -> DataFrame:
+    """Mark text days with a first letter, as a directory name cannot tell an empty text from NULL."""
+    return df.withColumn(day_column, F.concat(F.lit("d"), day_column)) if dict(df.dtypes)[day_column] == "string" else df
+
+
+def decode_day(df: DataFrame, day_column: str = "watch_date") -> DataFrame:
+    """Undo :func:`encode_day`; filters on the result still prune directories."""
+    return df.withColumn(day_column, F.substring(day_column, 2, 2**31 - 1)) if dict(df.dtypes)[day_column] == "string" else df
+
+
 def write_by_day(df: DataFrame, path: str, mode: str, day_column: str = "watch_date") -> None:
     """Write partitioned by day; rows of one day are rebalanced into few files.
 
     Rebalancing by the day column groups each day's rows, and adaptive
     execution splits a day that holds a large share of the rows across tasks.
     """
-    writer = df.hint("rebalance", day_column).write.mode(mode)
+    writer = encode_day(df, day_column).hint("rebalance", day_column).write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
     writer.partitionBy(day_column).parquet(path)
 
 
-def read_by_day(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_by_day(spark: SparkSession, path: str, schema: StructType, day_column: str = "watch_date") -> DataFrame | None:
     """Read a day-partitioned table with its declared schema, columns in schema order.
 
     Declaring the schema types the partition column from the directory names
     (NULL days come back as NULL) instead of inferring it.
     """
     df = read_optional(spark, path, schema)
-    return None if df is None else df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    return None if df is None else decode_day(df, day_column).select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the files at ``path`` and (re)register them in the catalog as ``name``.
+    """Replace the files at ``path`` and show them in the catalog as ``name`` of the gold database.
 
-    Returns the table read back through the catalog.
+    The database holds published marts only, and no table is ever dropped: one that
+    exists is pointed at the new files. Returns the table read back through the catalog.
     """
     write_snapshot(df, path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    table = f"{GOLD_DATABASE}.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DATABASE}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -57,14 +57,19 @@ def smallest_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-def _write_epoch(df: DataFrame, silver_path: str, epoch: int, run_date: dt.date) -> None:
+def write_epoch(df: DataFrame, silver_path: str, epoch: int, run_date: dt.date) -> None:
     storage.write_by_day(stamp(df, run_date), f"{silver_path}/{EPOCH}={epoch}", "overwrite")
 
 
+def epochs(spark: SparkSession, silver_path: str) -> list[int]:
+    """Epochs in which a silver table was written; none for one that only batch runs have written."""
+    return [int(d.split("=")[1]) for d in storage.list_dirs(spark, silver_path) if d.startswith(f"{EPOCH}=")]
+
+
 def seed_silver(batch_landing: DataFrame, silver_path: str, run_date: dt.date) -> None:
     """Write a static landing's cleaned sessions as the seed epoch of silver."""
     typed = apply_contract(batch_landing, WATCH_HISTORY)
-    _write_epoch(keep_smallest_per_key(typed, KEY), silver_path, SEED_EPOCH, run_date)
+    write_epoch(keep_smallest_per_key(typed, KEY), silver_path, SEED_EPOCH, run_date)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -89,7 +94,7 @@ def start_silver_stream(spark: SparkSession, stream: DataFrame, silver_path: str
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch, silver_path, epoch, run_date)
+        write_epoch(batch, silver_path, epoch, run_date)
         if after_batch is not None:
             after_batch(epoch)
 

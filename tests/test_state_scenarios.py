@@ -11,11 +11,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.contracts import RAW_WATCH_SCHEMA
+from reelflow.contracts import MOVIES, RAW_WATCH_SCHEMA, USERS
+from reelflow.operators.audits import landing_lag
 from reelflow.operators.cleaning import ContractViolation
 from reelflow.plans import stages
+from reelflow.plans.layout import Layout
 from reelflow.sources import storage
-from reelflow.sources.paged import PagedIngest, SimulatedStop
+from reelflow.sources.jdbc import slice_predicates
+from reelflow.sources.paged import PagedIngest
+from reelflow.streaming import sessions
 
 COLS = RAW_WATCH_SCHEMA.fieldNames()
 RUN = dt.date(2024, 7, 1)
@@ -66,14 +70,19 @@ def test_first_page_is_the_page_order_prefix(spark, bronze):
     assert got == sorted(want)
 
 
+class StoppedIngest(PagedIngest):
+    def _commit(self, *_):
+        raise InterruptedError
+
+
 def test_stop_before_commit_replays_in_place(spark, bronze):
     src = frame(spark, make_rows(23))
-    with pytest.raises(SimulatedStop):
-        PagedIngest(spark, bronze, page_size=10).run(src, stop_before_commit=True)
+    with pytest.raises(InterruptedError):
+        StoppedIngest(spark, bronze, page_size=10).run(src)
     assert PagedIngest(spark, bronze, page_size=10).cursor() == 0
     PagedIngest(spark, bronze, page_size=10).run(src)
-    with pytest.raises(SimulatedStop):
-        PagedIngest(spark, bronze, page_size=10).run(src, stop_before_commit=True)
+    with pytest.raises(InterruptedError):
+        StoppedIngest(spark, bronze, page_size=10).run(src)
     again = PagedIngest(spark, bronze, page_size=10)
     assert again.cursor() == 10
     again.drain(src)
@@ -136,3 +145,59 @@ def test_null_dates_keep_their_own_partition(spark):
     back = storage.read_by_day(spark, path, RAW_WATCH_SCHEMA)
     assert back.columns == COLS
     assert bag(back) == bag(rows)
+
+
+def test_blank_and_missing_days_are_paged_once(spark, bronze):
+    src = frame(spark, make_rows(30, day=lambda i: "" if i % 3 == 0 else f"2024-01-{1 + i:02d}"))
+    ingest = PagedIngest(spark, bronze, page_size=7)
+    ingest.drain(src)
+    assert bag(ingest.committed()) == bag(src)
+
+
+@pytest.fixture
+def layout(spark):
+    layout = Layout(storage.work_dir(spark, "test_refresh"))
+    users = spark.createDataFrame([("u1",)], "user_id string")
+    movies = spark.createDataFrame([("m1", "One")], "movie_id string, title string")
+    fill = lambda df, contract: df.select("*", *[F.lit(None).cast("string").alias(c) for c in contract.columns if c not in df.columns])
+    stages.full_load(spark, fill(users, USERS), fill(movies, MOVIES), layout)
+    return layout
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_refresh_reads_a_landing_of_another_writer(spark, layout, by_day):
+    rows = frame(spark, make_rows(40))
+    writer = rows.withColumn("extra", F.lit(1)).write
+    (writer.partitionBy("watch_date") if by_day else writer).parquet(layout.batch_landing)
+    marts = stages.refresh(spark, layout, stages.STREAM, run_date=RUN)
+    assert marts["user_engagement"].agg(F.sum("sessions"), F.sum("total_watch_minutes")).first() == (40, sum(range(40)))
+
+
+def test_batch_run_adds_to_silver_of_a_stream(spark, layout):
+    silver = layout.silver("watch_history")
+    for epoch in (0, 1):  # the stream delivers the same sessions twice
+        sessions.write_epoch(stages.merge_landings([frame(spark, make_rows(10))]), silver, epoch, RUN)
+    frame(spark, make_rows(25)).write.parquet(layout.batch_landing)
+    for _ in range(2):
+        marts = stages.refresh(spark, layout, stages.STREAM, run_date=RUN)
+        assert marts["user_engagement"].agg(F.sum("sessions"), F.sum("total_watch_minutes")).first() == (25, sum(range(25)))
+
+
+def test_publishing_leaves_other_tables_alone(spark, layout):
+    spark.sql("DROP TABLE IF EXISTS peak_hours")
+    spark.range(3).write.saveAsTable("peak_hours")
+    for n in (1, 2):
+        assert storage.publish_table(spark, spark.range(n), "peak_hours", layout.gold(f"p{n}")).count() == n
+    assert spark.table("peak_hours").count() == 3
+    spark.sql("DROP TABLE peak_hours")
+    spark.sql(f"DROP TABLE {storage.GOLD_DATABASE}.peak_hours")
+
+
+def test_landing_lag_percentiles(spark):
+    rows = [(dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 1, 23, 59) + dt.timedelta(milliseconds=250 * i)) for i in range(1, 101)]
+    got = landing_lag(spark.createDataFrame(rows, "event_time timestamp, received_at timestamp")).collect()
+    assert [tuple(r)[1:] for r in got] == [(100, 12.5, 23.75, 24.75, 25.0)]
+
+
+def test_slices_number_every_key_once():
+    assert slice_predicates("k", ["b", "B"]) == [f"CASE WHEN \"k\" < 'B' THEN 0 WHEN \"k\" < 'b' THEN 1 ELSE 2 END = {n}" for n in range(3)]
