@@ -94,7 +94,8 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         return F.struct(*[v.alias(k) for k, v in values.items()])
 
     names = [c for c in docs.columns if c != "ledger"]
-    held = docs.select(*[F.col(f"`{c}`") for c in names], _let(facts, entry).alias("ledger"))
+    # A filter on the ledger can't move below explode, and so doesn't repeat the measuring for each rule it reads.
+    held = docs.select(*[F.col(f"`{c}`") for c in names], F.explode(F.array(_let(facts, entry))).alias("ledger"))
     failed = reduce(Column.bitwiseOR, [
         F.when(_condition(rule), F.lit(1 << n)).otherwise(F.lit(0)).cast("long") for n, (_, rule) in enumerate(RULES)])
     return held.withColumn("ledger", F.col("ledger").withField("failed", failed))
