@@ -7,8 +7,11 @@ documents can differ in: they must agree on at least one part, and all documents
 the region of that part. Documents near a bound of the size classes are
 replicated to the class below, as a linked partner may lie there.
 
-In each region one document is the pivot. Those within the threshold of it link to it and need no
-comparison with each other. What this leaves open is joined again in cells of similar set sizes.
+Texts that share a passage may also agree on a part. Each region is therefore ordered around pivots by the Hamming
+distance of small parity sketches, a metric that never exceeds the number of shingles in which two sets differ.
+Documents far from a pivot can't link to those close to it; documents at the boundary belong to both sides.
+Only the remaining pairs of document and pivot are compared in full. What these leave open is joined again in
+cells of similar set sizes.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ CACHED_WORDS = 500_000
 CLASS_RATIO = 1.5
 SPARE_PARTS = 1
 CHUNK_ROWS = 256
+CLASSES = pa.list_(pa.struct([("high", pa.int32()), ("sketch", pa.binary()), ("regions", pa.list_(pa.int64()))]))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -65,13 +69,20 @@ def differing(size: int, percent: int) -> int:
     return size * (100 - percent) // percent
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts of a set; two different linked sets have at least one in common.
+def parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
+    """For each of ``bits`` hash buckets, whether it holds an odd number of shingles."""
+    bucket = ((shingles & np.uint64(0xFFFFFFFF)) * np.uint64(bits)) >> np.uint64(32)
+    return np.packbits((np.bincount(bucket.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
 
-    A class of sizes has one part more than a linked pair can differ in, and ``SPARE_PARTS``
-    besides, so that an equal part with content exists; sets with more empty parts than that also get keys for these.
+
+def size_classes(shingles: np.ndarray, percent: int) -> list[tuple[int, bytes, np.ndarray]]:
+    """(bound, sketch, keys of the parts) for each class of sizes in which a set may have partners.
+
+    Two different linked sets have a class in common, that of the smaller one, and there at least one key. A
+    class has one part more than a linked pair can differ in, and ``SPARE_PARTS`` besides, so that an equal part with
+    content exists; sets with more empty parts than that also get keys for these.
     """
-    size, low, keys = len(shingles), 1, []
+    size, low, classes = len(shingles), 1, []
     while low <= size:
         high = max(low + 1, int(low * CLASS_RATIO))
         # The smaller one of a linked pair, of this class, may have this size or a little less.
@@ -83,9 +94,42 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             content = np.diff(edge) > 0
             place = _mix(np.arange(parts, dtype=np.uint64) + np.uint64(low << 32))
             key = _mix((sums[1:] - sums[:-1]) ^ place)
-            keys.append(key if parts - content.sum() > SPARE_PARTS else key[content])
+            keys = key if parts - content.sum() > SPARE_PARTS else key[content]
+            classes.append((high, parity_sketch(shingles, -(-high // 32) * 64), keys.view(np.int64)))
         low = high
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return classes
+
+
+class Pivots:
+    """Pivots of one region, and which of them are known to belong together."""
+
+    def __init__(self, reach: int):
+        self._reach, self._ids, self._group = reach, [], np.zeros(8, np.int64)
+        self._sketches = None
+
+    def place(self, set_id: int, sketch: bytes) -> Iterator[tuple[int, int]]:
+        """Pairs that tie a set to all pivots near which it may have partners.
+
+        Partners are at most ``reach`` apart. A set within reach of a pivot has all its partners within twice
+        the reach of that pivot, and these are tied to it too. A set without such a pivot becomes one.
+        """
+        own, n = np.frombuffer(sketch, np.uint64), len(self._ids)
+        if self._sketches is None:
+            self._sketches = np.zeros((8, len(own)), np.uint64)
+        apart = np.bitwise_count(self._sketches[:n] ^ own).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(apart <= 2 * self._reach)
+        for k in near:
+            if k == near[0]:
+                yield set_id, self._ids[k]
+            elif self._group[k] != self._group[near[0]]:
+                yield self._ids[k], self._ids[near[0]]
+                self._group[:n][self._group[:n] == self._group[k]] = self._group[near[0]]
+        if not n or apart.min() > self._reach:
+            if n == len(self._group):
+                self._group = np.concatenate([self._group, np.zeros_like(self._group)])
+                self._sketches = np.concatenate([self._sketches, np.zeros_like(self._sketches)])
+            self._ids.append(set_id)
+            self._sketches[n], self._group[n] = own, self._group[near[0]] if len(near) else n
 
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
@@ -119,7 +163,7 @@ def components(links: DataFrame, path: str) -> DataFrame:
 def _links_beyond_pivots(first: DataFrame, bodies: DataFrame, percent: int, path: str) -> DataFrame:
     """(a, b) links between documents that the comparisons with their pivots leave open.
 
-    ``first`` has set_id, pivot and linked. Regions that share documents form a family. Where all of
+    ``first`` has set_id, pivot and linked. Sets tied by pivots form a family, which holds all their partners. Where all of
     a family link to their pivots, nothing is left to do. Any other family is ordered by set size and cut into
     chunks. By the triangle inequality for the distance to a set that holds all others, linked sets have
     similar sizes, so only chunks of similar sizes are compared, and each pair of chunks is one bounded
@@ -172,28 +216,48 @@ def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, i
     spark: SparkSession = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
-    @F.arrow_udf("n int, set_id bigint, regions array<bigint>")
+    @F.arrow_udf("n int, set_id bigint, classes array<struct<high: int, sketch: binary, regions: array<bigint>>>")
     def outline(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         make, seen = Shingles(words), set()
         for column in columns:
-            sizes, ids, regions = [], [], []
+            sizes, ids, classes = [], [], []
             for text in column:
                 own = make.of(text.as_py())
                 name = int(_mix(np.array([_mix(own).sum(dtype=np.uint64) + np.uint64(len(own))])).view(np.int64)[0])
                 sizes.append(len(own))
                 ids.append(name)
-                regions.append(part_keys(own, percent).view(np.int64) if name not in seen else ())
+                classes.append([dict(zip(("high", "sketch", "regions"), c)) for c in size_classes(own, percent)]
+                               if name not in seen else [])
                 seen.add(name)
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
-                                              pa.array(regions, pa.list_(pa.int64()))], ["n", "set_id", "regions"])
+                                              pa.array(classes, CLASSES)], ["n", "set_id", "classes"])
 
     sets = _saved(docs.select("doc_id", outline("text").alias("o")).select("doc_id", "o.*"), f"{path}/sets")
 
-    in_region = Window.partitionBy("region").orderBy("set_id")
-    members = _saved(sets.select("set_id", F.explode("regions").alias("region")).withColumn(
-        "pivot", F.first("set_id").over(in_region)).where("set_id <> pivot").distinct(), f"{path}/members")
-
-    compared = members.select("set_id").union(members.select("pivot")).distinct()
+    # Regions with the same members are one region, named by a hash of them. A set may be listed more than once.
+    in_region = Window.partitionBy("region")
+    least, most = F.min("set_id").over(in_region), F.max("set_id").over(in_region)
+    classes = sets.select("set_id", F.explode("classes").alias("c"))
+    members = classes.select("set_id", "c.high", F.explode("c.regions").alias("region")).select(
+        "set_id", "high", F.xxhash64(F.bit_xor(F.xxhash64("set_id")).over(in_region), least, most).alias("members"),
+        (least < most).alias("shared")).where("shared").select("set_id", "high", "members").distinct()
+    sketches = classes.select("set_id", "c.high", "c.sketch").dropDuplicates(["set_id", "high"])
+
+    def around_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        region, pivots = None, None
+        for batch in batches:
+            found = []
+            for high, name, set_id, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+                if region != (high, name):
+                    region, pivots = (high, name), Pivots(differing(high - 1, percent))
+                found.extend(pivots.place(set_id, sketch))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["set_id", "pivot"])
+
+    pairs = _saved(members.join(sketches, ["set_id", "high"]).select("high", "members", "set_id", "sketch").repartition(
+        "high", "members").sortWithinPartitions("high", "members", "set_id").mapInArrow(
+        around_pivots, "set_id bigint, pivot bigint").distinct(), f"{path}/pairs")
+
+    compared = pairs.select("set_id").union(pairs.select("pivot")).distinct()
     samples = sets.join(compared, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     @F.arrow_udf("binary")
@@ -215,7 +279,7 @@ def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, i
         return pa.array(out, pa.bool_())
 
     other = bodies.select(F.col("set_id").alias("pivot"), F.col("body").alias("other"))
-    first = _saved(members.select("set_id", "pivot").distinct().join(bodies, "set_id").join(other, "pivot").select(
+    first = _saved(pairs.join(bodies, "set_id").join(other, "pivot").select(
         "set_id", "pivot", linked("body", "other").alias("linked")), f"{path}/pivots")
     links = first.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
     links = links.union(_links_beyond_pivots(first, bodies, percent, f"{path}/cells"))
