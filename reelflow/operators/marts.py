@@ -216,6 +216,24 @@ def all_marts(watch: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+TITLE_MARTS = ("top_movies", "genre_popularity", "ratings_vs_popularity")
+
+
+def freshness(watch: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per mart, the latest day of viewing it covers and the latest cleaning run its rows come from.
+
+    Title marts cover only sessions of titles in the catalogue.
+    """
+    per_title = watch.groupBy("movie_id").agg(F.max("watch_date").alias("day"), F.max("ingestion_date").alias("run"))
+    known = movies.select(F.col("movie_id").alias("_title"), F.col("ingestion_date").alias("_run"))
+    both = per_title.join(known, per_title["movie_id"] == known["_title"], "full").agg(
+        F.max("day").alias("day"), F.max(F.when(F.col("_title").isNotNull(), F.col("day"))).alias("title_day"),
+        F.max("run").alias("run"), F.greatest(F.max("run"), F.max("_run")).alias("title_run"))
+    return both.select(F.explode(F.array(*[F.struct(
+        F.lit(name).alias("mart"), F.col("title_day" if name in TITLE_MARTS else "day").alias("latest_watch_date"),
+        F.col("title_run" if name in TITLE_MARTS else "run").alias("silver_run_date")) for name in MARTS])).alias("m")).select("m.*")
+
+
 def totals_reconcile(watch: DataFrame) -> DataFrame:
     """One row comparing silver's sessions and minutes with three marts' totals.
 

@@ -243,3 +243,28 @@ SELECT u.country, COUNT(*) AS sessions, COUNT(DISTINCT s.user_id) AS viewers,
   CAST(SUM(s.watch_duration_minutes) AS BIGINT) AS total_watch_minutes
 FROM s LEFT JOIN u ON s.user_id = u.user_id GROUP BY u.country
 ORDER BY total_watch_minutes DESC NULLS LAST, u.country NULLS FIRST"""
+
+VIEWER_RETENTION_SQL = f"""WITH s AS ({SILVER_SESSIONS_SQL}),
+v AS (SELECT user_id, date_trunc('month', MIN(watch_date)) AS cohort FROM s WHERE user_id IS NOT NULL GROUP BY user_id),
+n AS (SELECT cohort, COUNT(*) AS size FROM v WHERE cohort IS NOT NULL GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, watch_date) AS INTEGER) AS months_later,
+  COUNT(DISTINCT user_id) AS viewers, ANY_VALUE(size) AS cohort_size, COUNT(DISTINCT user_id) / ANY_VALUE(size) AS retention
+FROM s JOIN v USING (user_id) JOIN n USING (cohort) WHERE watch_date IS NOT NULL GROUP BY 1, 2"""
+
+PEAK_CONCURRENCY_SQL = f"""WITH t AS ({_dedup(TYPED_STREAM_SQL, "session_id", WATCH_COLUMNS)}),
+e AS (SELECT {_b('session_id')} AS id, MIN(event_time) AS a FROM watch_stream GROUP BY 1),
+r AS (SELECT a, a + to_minutes(watch_duration_minutes) AS b FROM t JOIN e ON id IS NOT DISTINCT FROM session_id
+  WHERE watch_duration_minutes > 0 AND a IS NOT NULL),
+h AS (SELECT date_trunc('hour', a) AS hour, COUNT(*) AS sessions_started FROM r GROUP BY 1),
+i AS (SELECT hour, hour AS moment FROM h UNION SELECT date_trunc('hour', a), a FROM r),
+c AS (SELECT hour, moment, COUNT(*) AS n FROM i JOIN r ON a <= moment AND b > moment GROUP BY hour, moment)
+SELECT hour, ANY_VALUE(sessions_started) AS sessions_started, MAX(n) AS peak_sessions FROM h JOIN c USING (hour) GROUP BY hour"""
+
+MART_FRESHNESS_SQL = f"""WITH s AS ({SILVER_SESSIONS_SQL}), m AS ({SILVER_MOVIES_SQL})
+SELECT mart, MAX(watch_date) AS latest_watch_date, current_date AS silver_run_date
+FROM s, (VALUES ('user_engagement'), ('daily_active_users'), ('peak_hours'), ('country_insights'), ('completion_rate')) AS x(mart)
+GROUP BY mart
+UNION ALL
+SELECT mart, MAX(watch_date), current_date
+FROM s JOIN m USING (movie_id), (VALUES ('top_movies'), ('genre_popularity'), ('ratings_vs_popularity')) AS x(mart)
+GROUP BY mart"""

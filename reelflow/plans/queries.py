@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.contracts import MOVIES, RAW_WATCH_SCHEMA, USERS, WATCH_HISTORY
-from reelflow.operators import audits
+from reelflow.operators import activity, audits
 from reelflow.operators import marts as mart_ops
 from reelflow.operators.cleaning import apply_contract, clean_table, stamp
 from reelflow.plans import stages
@@ -308,6 +308,17 @@ def unwatched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_ops.unwatched_movies(silver_sessions(spark, data_dir), silver_movies(spark, data_dir))
 
 
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per starting month, how many of its viewers watch in each later month."""
+    return activity.viewer_retention(silver_sessions(spark, data_dir))
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the streamed sessions that start and the most that run at once."""
+    stream = _table(spark, data_dir, "watch_stream")
+    return activity.peak_concurrency(stages.merge_landings([stream]), stream)
+
+
 # -- audits ----------------------------------------------------------------
 
 
@@ -365,6 +376,14 @@ def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart_counts(spark, stages.gold_marts(spark, layout))
 
 
+def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days of viewing and which cleaning run the published marts cover."""
+    layout = _source_layout(spark, data_dir, "mart_freshness")
+    stages.silver_cleaning(spark, layout)
+    stages.gold_marts(spark, layout)
+    return spark.read.parquet(layout.gold("mart_freshness"))
+
+
 def _warehouse(spark: SparkSession, data_dir: str, name: str) -> Layout:
     """Empty storage except the stream landing, which is the watch_stream table."""
     return Layout(storage.work_dir(spark, name), {"stream_landing": storage.table_path(data_dir, "watch_stream")})

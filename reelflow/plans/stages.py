@@ -175,11 +175,16 @@ def register_silver(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]
 
 
 def gold_marts(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """Gold stage: compute the eight marts from silver and publish each as a catalogued table."""
+    """Gold stage: compute the eight marts from silver and publish each as a catalogued table.
+
+    The table ``mart_freshness`` beside them tells which days and cleaning run they cover.
+    """
     silver = register_silver(spark, layout)
     out = {}
     for name, df in mart_ops.all_marts(silver["watch_history"], silver["movies"]).items():
         out[name] = storage.publish_table(spark, df, name, layout.gold(name))
+    storage.publish_table(spark, mart_ops.freshness(silver["watch_history"], silver["movies"]), "mart_freshness",
+                          layout.gold("mart_freshness"))
     return out
 
 
