@@ -54,15 +54,14 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Documents packed into windows of at most 4,096 tokens; ids as checksums."""
-    packed = packing.pack(docs, tokenizer_path("word_bpe_49k.json"), 2)
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-                         "offset", "window", "step_id")
+    """Documents packed into windows of at most 4,096 tokens: each piece with its ids and their checksum."""
+    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), 2).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training windows."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """All documents packed into training windows; ids as checksums only."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

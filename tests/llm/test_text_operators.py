@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelflow.llm import packing, piece_encoding, quality_ledger, token_counts, token_files, toxicity
 from reelflow.llm.word_encoding import tokenizer_path
 
@@ -81,6 +83,15 @@ def test_packing_keeps_every_token_and_pads_nothing(docs, texts):
         assert at == window <= 64 and window & (window - 1) == 0
 
 
+def test_the_packing_stage_keeps_the_tokens(spark, docs, texts):
+    by_doc = {}
+    for r in corpus_pipeline.pack(spark, docs, "").collect():
+        assert r.ids_crc32 == zlib.crc32(r.ids)
+        by_doc.setdefault(r.doc_id, []).append((r.start, ids_of(r.ids)))
+    for i, ids in enumerate(library_ids("word_bpe_49k.json", texts)):
+        assert [x for _, part in sorted(by_doc[i * 3]) for x in part] == [*ids, 2]
+
+
 def test_pieces_equal_the_library_and_cover_the_text(docs, texts):
     path = tokenizer_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
