@@ -44,21 +44,24 @@ class RoleModel:
     shows: np.ndarray
 
     def parse(self, transcript: str | None) -> dict:
-        """Roles and texts of the turns. Null and blank transcripts have none."""
-        lines, seen, blank = [], [], False
+        """Roles and texts of the turns, with the blank lines inside a turn. Null and blank transcripts have none."""
+        lines, seen, gap = [], [], []
         for line in (transcript or "").split("\n"):
             if line.strip():
-                what, cut = observe(line, blank)
+                what, cut = observe(line, bool(gap))
                 seen.append(what)
-                lines.append(("\n" * blank if lines else "") + line[cut:])
-            blank = not line.strip()
-        roles, texts = [], []
-        for state, line in zip(self._states(seen), lines):
+                lines.append((gap, line[cut:]))
+                gap = []
+            else:
+                gap.append(line)
+        roles, turns = [], []
+        for state, (gap, line) in zip(self._states(seen), lines):
             if state % 2 == 0 or not roles:
                 roles.append(ROLES[state // 2])
-                texts.append(line.lstrip("\n"))
+                turns.append([line])
             else:
-                texts[-1] += "\n" + line
+                turns[-1] += [*gap, line]
+        texts = ["\n".join(turn) for turn in turns]
         return {"roles": roles, "texts": texts, "rendered": render(roles, texts)}
 
     def _states(self, seen: list[int]) -> list[int]:
@@ -84,8 +87,8 @@ def fit(lines: DataFrame) -> RoleModel:
     """Learn from transcripts with known roles.
 
     ``lines`` has one row per line that isn't blank: ``line``, ``after_blank``, ``role``, ``starts_turn``, and ``before``,
-    the state (role index times two, plus one within a turn) of the line before, or null at the start. Only
-    the counts of (state, line before) and (state, appearance) leave the executors.
+    the state (role index times two, plus one within a turn) of the line before, null at the start or -1 if
+    that line's role is unknown. Only the counts of (state, line before) and (state, appearance) leave the executors.
     """
 
     @F.arrow_udf("int")
@@ -94,15 +97,15 @@ def fit(lines: DataFrame) -> RoleModel:
 
     state = (F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")) - 1) * 2 + F.when(F.col("starts_turn"), 0).otherwise(1)
     counts = lines.where(F.col("role").isin(*ROLES)).select(
-        state.cast("int").alias("state"), F.coalesce("before", F.lit(-1)).alias("before"), seen("line", "after_blank").alias("seen")
+        state.cast("int").alias("state"), "before", seen("line", "after_blank").alias("seen")
     ).groupBy("state", "before", "seen").count().collect()
     n = 2 * len(ROLES)
     first, step, shows = np.full(n, 0.1), np.full((n, n), 0.1), np.full((n, N_SEEN), 0.05)
     for r in counts:
         shows[r["state"], r["seen"]] += r["count"]
-        if r["before"] < 0:
+        if r["before"] is None:
             first[r["state"]] += r["count"]
-        else:
+        elif r["before"] >= 0:
             step[r["before"], r["state"]] += r["count"]
     return RoleModel(np.log(first / first.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
                      np.log(shows / shows.sum(axis=1, keepdims=True)))

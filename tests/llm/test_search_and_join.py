@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,16 @@ def test_roles_are_recovered_from_markers_and_order(spark):
     assert got[1].texts == ["Why so?", "Because.\nIt is.", "And now?", "Now too.\nSo it is."]
     assert got[1].rendered.startswith("<|user|>\nWhy so?\n<|end|>\n<|assistant|>\n")
     assert got[2].roles == got[3].roles == [] and got[2].rendered == ""
+
+
+def test_blank_lines_within_a_turn_stay():
+    # Made-up chat turns. The model knows only that a marker starts a turn.
+    shows = np.full((6, transcripts.N_SEEN), -9.0)
+    for state in range(6):
+        for seen in range(transcripts.N_SEEN):
+            if seen // 12 == (1 + state // 2 if state % 2 == 0 else 0):
+                shows[state, seen] = 0
+    step = np.array([[0.0 if b % 2 == 0 or b // 2 == a // 2 else -99.0 for b in range(6)] for a in range(6)])
+    model = transcripts.RoleModel(np.zeros(6), step, shows)
+    got = model.parse("User: One.\n\n\nTwo.\n\nAI: Three.\n \nFour.")
+    assert got["roles"] == ["user", "assistant"] and got["texts"] == ["One.\n\n\nTwo.", "Three.\n \nFour."]
