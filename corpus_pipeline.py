@@ -26,9 +26,19 @@ def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    groups = jaccard_join.near_groups(docs, work_dir(spark, "near-copies"), words=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near copies.
+
+    Ids may repeat: a document is known by its id and text together, so unlike texts with the same id all stay.
+    """
+    path = work_dir(spark, "near-copies")
+    rows = docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    jaccard_join.near_groups(rows, path, words=5, percent=80, id_column="_row").groupBy(
+        F.col("doc_id").alias("_row"), "component_id").count().write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    once = rows.join(groups.where("count > 1 OR _row <> component_id").select("_row"), "_row", "left_anti")
+    repeated = rows.join(groups.where("count > 1 AND _row = component_id").select("_row"), "_row", "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

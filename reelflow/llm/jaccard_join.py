@@ -64,6 +64,11 @@ class Shingles:
         return np.unique(_mix(total))
 
 
+def set_name(shingles: np.ndarray) -> int:
+    """A 64-bit hash of the whole set."""
+    return int(_mix(np.array([_mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
+
+
 def differing(size: int, percent: int) -> int:
     """Most shingles that two linked sets can differ in if the smaller has ``size``."""
     return size * (100 - percent) // percent
@@ -223,7 +228,7 @@ def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, i
             sizes, ids, classes = [], [], []
             for text in column:
                 own = make.of(text.as_py())
-                name = int(_mix(np.array([_mix(own).sum(dtype=np.uint64) + np.uint64(len(own))])).view(np.int64)[0])
+                name = set_name(own)
                 sizes.append(len(own))
                 ids.append(name)
                 classes.append([dict(zip(("high", "sketch", "regions"), c)) for c in size_classes(own, percent)]
@@ -261,13 +266,15 @@ def near_groups(docs: DataFrame, path: str, percent: int = 90, words: int = 3, i
     samples = sets.join(compared, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     @F.arrow_udf("binary")
-    def shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def shingles(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         make = Shingles(words)
-        for column in columns:
-            yield pa.array([make.of(text.as_py()).tobytes() for text in column], pa.binary())
+        for texts, names in columns:
+            sets = (make.of(text.as_py()) for text in texts)
+            yield pa.array([own.tobytes() if set_name(own) == name else None for own, name in zip(sets, names.to_pylist())], pa.binary())
 
-    bodies = _saved(docs.join(samples, "doc_id").select("set_id", shingles("text").alias("body")).dropDuplicates(["set_id"]),
-                    f"{path}/bodies")
+    # Where an id repeats with another text, that text has no body here, and the maximum passes over it.
+    bodies = _saved(docs.join(samples, "doc_id").select("set_id", shingles("text", "set_id").alias("body")).groupBy("set_id").agg(
+        F.max("body").alias("body")), f"{path}/bodies")
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:

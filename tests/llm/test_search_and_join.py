@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelflow.llm import jaccard_join, transcripts, url_rules, vector_search
 
 
@@ -91,6 +92,16 @@ def test_near_groups_equal_all_pairs(spark, tmp_path, percent, words):
     assert {tuple(r) for r in got} == groups_by_hand(rows, percent, words) and len(got) == len(rows)
 
 
+def test_repeated_ids_lose_no_text_and_no_link(spark, tmp_path):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (1, b), (2, a + " end"), (3, b + " end"), (5, c), (4, c + " end"), (5, d), (None, d + " end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, a), (1, b), (4, c + " end"), (5, d)]
+    groups = jaccard_join.near_groups(docs.where("doc_id < 4"), f"{tmp_path}/r").collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_near_groups_of_nothing(spark, tmp_path):
     assert jaccard_join.near_groups(spark.createDataFrame([], "doc_id bigint, text string"), f"{tmp_path}/n").collect() == []
 
