@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import jaccard_join, packing, piece_encoding, quality_ledger, token_counts, token_files
+from reelflow.llm import jaccard_join, packing, piece_encoding, quality_ledger, quality_neighbours, token_counts, token_files
 from reelflow.llm import toxicity as tox
 from reelflow.llm import url_rules, vector_search
 from reelflow.llm.word_encoding import tokenizer_path
@@ -97,3 +97,12 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return jaccard_join.near_groups(read_table(spark, data_dir, "documents"), work_dir(spark, "near-documents"))
+
+
+def document_neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality; one in three, by a checksum of its id, is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_neighbours.fit(docs, read_table(spark, data_dir, "labels").where(~apart))
+    return docs.select("doc_id", apart.alias("held_out"), quality_neighbours.quality(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
