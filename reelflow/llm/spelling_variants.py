@@ -2,13 +2,13 @@
 
 Comparing all pairs of words isn't needed. Of every word the rarest letter pairs are indexed, and two of them
 that don't overlap, its pivots, are looked up. One changed letter spoils one pivot at most; the other is still in the
-related word, and so is all that stands on one side of it, as the change is on the other side. Words that agree on
-that side and in their length, give or take one, are compared letter by letter.
+related word, and so is all that stands on one side of it, as the change is on the other side. Words that agree in
+what must be the same, and in their length, give or take one, are compared letter by letter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import inf
 from zlib import crc32
 
@@ -20,8 +20,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Letter pairs are counted in this many buckets, so that the counts stay small in any alphabet.
 BUCKETS = 1 << 16
 
-KEYS = pa.struct([("lookup", pa.bool_()), ("part", pa.string()), ("size", pa.int32()), ("last", pa.string())])
-KEYS_DDL = "array<struct<lookup: boolean, part: string, size: int, last: string>>"
+KEYS = pa.struct([("last", pa.int64()), ("keys", pa.list_(pa.string()))])
+KEYS_DDL = "struct<last: bigint, keys: array<string>>"
 
 
 def letter_runs(text: Column) -> Column:
@@ -51,21 +51,26 @@ def choose_pivots(pairs: list[tuple[int, int]]) -> tuple[int, int]:
     return best[1:]
 
 
-def word_keys(word: str, counts: dict[int, int]) -> list[dict]:
-    """What a word is indexed by, and what it looks up.
+def shared_parts(word: str, place: int, size: int) -> list[str]:
+    """What the word has in common with one of ``size`` letters, one edit away, that has the letter pair at ``place`` too.
 
-    Indexed are the three rarest letter pairs, with every repeat of the third; the pivots are two of them. A key
-    is the text up to the end of the pair, or from its start on, with the length of the word looked for.
+    The edit is on one side of the pair. If that side is long, one half of it is left as it is as well.
     """
-    ranked = sorted((f"{counts.get(crc32(word[i:i + 2].encode()) % BUCKETS, 0):012d}{word[i:i + 2]}", i) for i in range(len(word) - 1))
-    last = ranked[2][0]
-    rare = sorted((i, int(rank[:12])) for rank, i in ranked if rank <= last)
-    keys = []
-    for lookup, places, sizes in ((False, [i for i, _ in rare], (0,)), (True, choose_pivots(rare), (-1, 0, 1))):
-        for i in places:
-            for part in ("<" + word[:i + 2], ">" + word[i:]):
-                keys += [{"lookup": lookup, "part": part, "size": len(word) + d, "last": last} for d in sizes]
-    return keys
+    before, after, out = word[:place], word[place + 2:], []
+    for side, changed, kept in (("<", after, word[:place + 2]), (">", before, word[place:])):
+        length = size - len(kept)
+        halves = ((length // 2, 0), (0, length - length // 2)) if length > 3 else ((0, 0),)
+        if length >= 0:
+            out += [f"{size}{side}{kept}|{changed[:head]}|{changed[len(changed) - tail:]}" for head, tail in halves]
+    return out
+
+
+def rare_pairs(word: str, counts: dict[int, int]) -> tuple[int, list[tuple[int, int]]]:
+    """Rank of the word's third rarest letter pair, and (place, count) of all pairs up to that rank."""
+    buckets = [crc32(word[i:i + 2].encode()) % BUCKETS for i in range(len(word) - 1)]
+    ranks = [counts[b] * BUCKETS + b for b in buckets]
+    last = sorted(ranks)[2]
+    return last, [(i, rank // BUCKETS) for i, rank in enumerate(ranks) if rank <= last]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -77,15 +82,21 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = {r["b"]: r["c"] for r in words.select(pair.alias("p")).groupBy(
         (F.crc32(F.col("p").cast("binary")) % BUCKETS).alias("b")).agg(F.count("*").alias("c")).collect()}
 
-    @F.arrow_udf(KEYS_DDL)
-    def keys(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield pa.array([word_keys(w, counts) for w in column.to_pylist()], pa.list_(KEYS))
+    def keyed(keys_of: Callable[[str, list], list[str]]) -> DataFrame:
+        @F.arrow_udf(KEYS_DDL)
+        def keys(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for column in columns:
+                found = [(word, *rare_pairs(word, counts)) for word in column.to_pylist()]
+                yield pa.array([{"last": last, "keys": keys_of(word, pairs)} for word, last, pairs in found], KEYS)
+
+        return words.select("word", "n", keys("word").alias("k")).select("word", "n", "k.last", F.explode("k.keys").alias("key")).select(
+            "word", "n", "last", F.xxhash64("key").alias("key"))
 
-    keyed = words.select("word", "n", F.explode(keys("word")).alias("k")).select("word", "n", "k.*")
-    left, right = keyed.where("lookup").alias("a"), keyed.where("NOT lookup").alias("b")
+    indexed = keyed(lambda word, pairs: [part for i, _ in pairs for part in shared_parts(word, i, len(word))])
+    looked_up = keyed(lambda word, pairs: [part for i in choose_pivots(pairs) for size in range(len(word) - 1, len(word) + 2)
+                                           for part in shared_parts(word, i, size)])
     # A word finds those whose indexed pairs reach as far as its own; the others find it.
-    found = left.join(right, F.expr("a.part = b.part AND a.size = b.size AND a.last <= b.last")).where(
+    found = looked_up.alias("a").join(indexed.alias("b"), F.expr("a.key = b.key AND a.last <= b.last")).where(
         "levenshtein(a.word, b.word, 1) = 1")
     both = F.explode(F.array(F.expr("struct(a.word, b.word AS near, b.n AS near_n)"), F.expr("struct(b.word, a.word AS near, a.n AS near_n)")))
     return found.select(both.alias("p")).select("p.*").distinct()
