@@ -83,22 +83,38 @@ def render(roles: list[str], texts: list[str]) -> str:
     return "".join(f"<|{role}|>\n{text.strip()}\n<|end|>\n" for role, text in zip(roles, texts))
 
 
-def fit(lines: DataFrame) -> RoleModel:
+def labelled_lines(turns: list[dict]) -> list[dict]:
+    """What the model learns from a transcript: the state of each line that isn't blank, that of the line before, and its looks.
+
+    A state is twice the role's index, plus one within a turn; it is -1 without a known role. The first line has none before.
+    """
+    out, before, gap = [], None, False
+    for turn in turns:
+        state = 2 * ROLES.index(turn["role"]) if turn["role"] in ROLES else -1
+        for line in (turn["raw"] or "").split("\n"):
+            if line.strip():
+                out.append({"state": state, "before": before, "seen": observe(line, gap)[0]})
+                before, gap, state = state, False, state + (state % 2 == 0)
+            else:
+                gap = True
+    return out
+
+
+def fit(turns: Column, transcripts: DataFrame) -> RoleModel:
     """Learn from transcripts with known roles.
 
-    ``lines`` has one row per line that isn't blank: ``line``, ``after_blank``, ``role``, ``starts_turn``, and ``before``,
-    the state (role index times two, plus one within a turn) of the line before, null at the start or -1 if
-    that line's role is unknown. Only the counts of (state, line before) and (state, appearance) leave the executors.
+    ``turns`` is an array of ``role`` and ``raw``, the text of the turn as it stands in the transcript. Lines without a known role
+    are left out. Only the counts of (state, line before) and (state, appearance) leave the executors.
     """
 
-    @F.arrow_udf("int")
-    def seen(line: pa.Array, blank: pa.Array) -> pa.Array:
-        return pa.array([observe(a or "", bool(b))[0] for a, b in zip(line.to_pylist(), blank.to_pylist())], pa.int32())
+    @F.arrow_udf("array<struct<state: int, before: int, seen: int>>")
+    def lines(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("state", pa.int32()), ("before", pa.int32()), ("seen", pa.int32())]))
+        for column in columns:
+            yield pa.array([labelled_lines(t.as_py() or []) for t in column], kind)
 
-    state = (F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")) - 1) * 2 + F.when(F.col("starts_turn"), 0).otherwise(1)
-    counts = lines.where(F.col("role").isin(*ROLES)).select(
-        state.cast("int").alias("state"), "before", seen("line", "after_blank").alias("seen")
-    ).groupBy("state", "before", "seen").count().collect()
+    counts = transcripts.select(F.explode(lines(turns)).alias("l")).select("l.*").where("state >= 0").groupBy(
+        "state", "before", "seen").count().collect()
     n = 2 * len(ROLES)
     first, step, shows = np.full(n, 0.1), np.full((n, n), 0.1), np.full((n, N_SEEN), 0.05)
     for r in counts:

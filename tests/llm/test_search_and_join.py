@@ -108,15 +108,15 @@ def test_near_groups_of_nothing(spark, tmp_path):
 
 def test_roles_are_recovered_from_markers_and_order(spark):
     # Made-up chat turns.
-    rows = []
+    chats, n = [], 0
     for conv in range(30):
-        before = None
+        turns = []
         for role in ("user", "assistant", "user", "assistant"):
-            for n in range(1 + (role == "assistant")):
-                name = {"user": "User: ", "assistant": "AI: "}[role] if n == 0 and (conv + len(rows)) % 7 else ""
-                rows.append((name + ("Why is this so?" if role == "user" else "Because it is as it is."), False, role, n == 0, before))
-                before = transcripts.ROLES.index(role) * 2 + (n > 0)
-    model = transcripts.fit(spark.createDataFrame(rows, "line string, after_blank boolean, role string, starts_turn boolean, before int"))
+            name = {"user": "User: ", "assistant": "AI: "}[role] if (conv + n) % 7 else ""
+            turns.append((role, name + ("Why is this so?" if role == "user" else "Because it is as it is.\nBecause it is as it is.")))
+            n += 1 + (role == "assistant")
+        chats.append((turns,))
+    model = transcripts.fit(F.col("turns"), spark.createDataFrame(chats, "turns array<struct<role: string, raw: string>>"))
     raw = "Human: Why so?\nAI: Because.\nIt is.\nAnd now?\nBot: Now too.\nSo it is."
     table = spark.createDataFrame([(1, raw), (2, None), (3, " \n"), (4, raw)], "conv_id int, transcript string")
     got = {r.conv_id: r.p for r in table.select("conv_id", transcripts.parse_transcript(F.col("transcript"), model).alias("p")).collect()}
