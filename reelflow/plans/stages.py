@@ -28,6 +28,7 @@ from reelflow.operators.cleaning import (
 from reelflow.plans.layout import Layout
 from reelflow.sources import storage
 from reelflow.sources.paged import PagedIngest, read_bronze_watch
+from reelflow.sources.versions import DayVersions
 from reelflow.streaming import sessions
 
 log = logging.getLogger(__name__)
@@ -95,11 +96,16 @@ def read_landings(spark: SparkSession, batch_path: str | None, stream_path: str
     return {"batch": batch, "stream": stream}
 
 
+def silver_versions(spark: SparkSession, silver_path: str) -> DayVersions:
+    """The versions of silver sessions that batch runs keep."""
+    return DayVersions(spark, silver_path, SILVER_WATCH_SCHEMA)
+
+
 def read_silver_watch(spark: SparkSession, silver_path: str) -> DataFrame | None:
     """Silver sessions, or None when there are none; a table that a stream maintains gives one row per session."""
     if sessions.epochs(spark, silver_path):
         return sessions.read_silver(spark, silver_path)
-    return storage.read_by_day(spark, silver_path, SILVER_WATCH_SCHEMA)
+    return silver_versions(spark, silver_path).read()
 
 
 def only_new_sessions(rows: DataFrame, silver: DataFrame) -> DataFrame:
@@ -119,8 +125,9 @@ def clean_watch_history(spark: SparkSession, landings: dict[str, DataFrame | Non
     ``append_new`` (the default) adds only sessions whose id is not yet in any
     silver partition, comparing ids exactly and NULL with NULL, so reruns on
     unchanged landings add nothing. ``append_all`` appends every deduplicated
-    landing session on every run. With no landing present nothing is written
-    and False is returned.
+    landing session on every run. Both leave a new version of silver, and fail without
+    writing anything if a stored file is lost or unreadable. With no landing present, or
+    nothing new in them, nothing is written and False is returned.
     """
     present = [df for df in landings.values() if df is not None]
     if not present:
@@ -128,16 +135,23 @@ def clean_watch_history(spark: SparkSession, landings: dict[str, DataFrame | Non
         return False
     if mode not in (APPEND_NEW, APPEND_ALL):
         raise ValueError(f"unknown mode {mode!r}")
+    streamed, table = sessions.epochs(spark, silver_path), silver_versions(spark, silver_path)
+    if streamed:
+        storage.require_readable(sessions.read_versions(spark, silver_path))
+    else:
+        table.require_sound()
     silver = read_silver_watch(spark, silver_path)
     if mode == APPEND_NEW and silver is not None:
         # Known sessions go before the costly typing and deduplication of the rest.
         present = [only_new_sessions(df, silver) if WATCH_HISTORY.key in df.columns else df for df in present]
     new = merge_landings(present)
-    streamed = sessions.epochs(spark, silver_path)
+    if all(df.isEmpty() for df in present):
+        log.info("no new session in the landings; silver sessions left as they are")
+        return False
     if streamed:
         sessions.write_epoch(new, silver_path, min([sessions.SEED_EPOCH, *streamed]) - 1, run_date)
     else:
-        storage.write_by_day(stamp(new, run_date), silver_path, "append")
+        table.commit(stamp(new, run_date), mode)
     return True
 
 

@@ -24,6 +24,10 @@ GOLD_DATABASE = "reelflow_gold"
 ABSENT_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+class UnreadableTable(RuntimeError):
+    """Stored data of a table is lost or can't be read."""
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,6 +47,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Number of data files directly in ``path``; 0 when it does not exist."""
+    p, fs = _fs_path(spark, path)
+    return sum(s.isFile() and not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p)) if fs.exists(p) else 0
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -85,13 +95,12 @@ def read_optional(spark: SparkSession, path: str, schema: StructType | None = No
         raise
 
 
-def probe_readable(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """Open an existing table and prove it can be read; None when absent."""
-    df = read_optional(spark, path, schema)
-    if df is None:
-        return None
-    df.limit(1).collect()
-    return df
+def require_readable(df: DataFrame) -> None:
+    """Raise :class:`UnreadableTable` unless every file of a Parquet table can be opened; only footers are read."""
+    try:
+        df.count()
+    except Exception as e:
+        raise UnreadableTable("a stored file can't be read") from e
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

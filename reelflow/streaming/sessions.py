@@ -72,14 +72,16 @@ def seed_silver(batch_landing: DataFrame, silver_path: str, run_date: dt.date) -
     write_epoch(keep_smallest_per_key(typed, KEY), silver_path, SEED_EPOCH, run_date)
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Silver sessions: the smallest version per session over every written epoch."""
+def read_versions(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Every stored version of every session, over all written epochs."""
     schema = StructType([StructField(EPOCH, LongType(), True), *SILVER_SCHEMA.fields])
     df = storage.read_optional(spark, silver_path, schema)
-    if df is None:
-        return spark.createDataFrame([], SILVER_SCHEMA)
-    versions = df.select(*SILVER_SCHEMA.fieldNames())
-    return keep_smallest_per_key(versions, KEY, order=WATCH_HISTORY.columns)
+    return spark.createDataFrame([], SILVER_SCHEMA) if df is None else df.select(*SILVER_SCHEMA.fieldNames())
+
+
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Silver sessions: the smallest version per session over every written epoch."""
+    return keep_smallest_per_key(read_versions(spark, silver_path), KEY, order=WATCH_HISTORY.columns)
 
 
 def start_silver_stream(spark: SparkSession, stream: DataFrame, silver_path: str, checkpoint_path: str,
