@@ -113,3 +113,10 @@ def clean_table(df: DataFrame, contract: TableContract, run_date: dt.date | None
 def union_landings(frames: list[DataFrame]) -> DataFrame:
     """Combine typed landings by column name, repeats kept."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def without_matches(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that agree with none of the others in the given columns, NULL equalling NULL."""
+    others = others.select(*[F.col(c).alias(f"__{c}") for c in columns])
+    same = [rows[c].eqNullSafe(others[f"__{c}"]) for c in columns]
+    return rows.join(others, same, "left_anti")

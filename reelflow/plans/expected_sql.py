@@ -268,3 +268,26 @@ UNION ALL
 SELECT mart, MAX(watch_date), current_date
 FROM s JOIN m USING (movie_id), (VALUES ('top_movies'), ('genre_popularity'), ('ratings_vs_popularity')) AS x(mart)
 GROUP BY mart"""
+
+_TYPED_ARRIVALS_SQL = TYPED_BATCH_SQL.replace("FROM watch_history", "FROM watch_arrivals")
+
+CORRECTED_SESSIONS_SQL = f"""WITH s AS ({SILVER_SESSIONS_SQL}), late AS ({_dedup(_TYPED_ARRIVALS_SQL, 'session_id', WATCH_COLUMNS)})
+SELECT *, current_date AS ingestion_date, 'bronze' AS source_system FROM late
+UNION ALL SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM late WHERE late.session_id IS NOT DISTINCT FROM s.session_id)"""
+
+SIMILAR_TITLES_SQL = _with_silver("""SELECT a AS movie_id, rank, b AS similar_movie_id, m.title AS similar_title, shared_viewers, similarity
+FROM (SELECT a, b, n AS shared_viewers, n / (na.viewers + nb.viewers - n) AS similarity, CAST(row_number() OVER (
+    PARTITION BY a ORDER BY n / (na.viewers + nb.viewers - n) DESC, n DESC, b) AS INTEGER) AS rank
+  FROM (SELECT x.movie_id AS a, y.movie_id AS b, COUNT(*) AS n
+    FROM (SELECT DISTINCT user_id, movie_id FROM s) x JOIN (SELECT DISTINCT user_id, movie_id FROM s) y
+      ON x.user_id = y.user_id AND x.movie_id <> y.movie_id
+    WHERE x.movie_id IN (SELECT movie_id FROM m) AND y.movie_id IN (SELECT movie_id FROM m) GROUP BY 1, 2)
+  JOIN (SELECT movie_id, COUNT(DISTINCT user_id) AS viewers FROM s GROUP BY 1) na ON na.movie_id = a
+  JOIN (SELECT movie_id, COUNT(DISTINCT user_id) AS viewers FROM s GROUP BY 1) nb ON nb.movie_id = b)
+JOIN m ON m.movie_id = b WHERE rank <= 10""")
+
+# Exact counts, for comparison with the estimates.
+ROLLING_ACTIVE_USERS_SQL = _with_silver("""SELECT d.watch_date,
+  COUNT(DISTINCT s.user_id) FILTER (WHERE s.watch_date > d.watch_date - 7) AS viewers_7d, COUNT(DISTINCT s.user_id) AS viewers_28d
+FROM (SELECT DISTINCT watch_date FROM s WHERE watch_date IS NOT NULL) d
+JOIN s ON s.watch_date <= d.watch_date AND s.watch_date > d.watch_date - 28 GROUP BY d.watch_date""")

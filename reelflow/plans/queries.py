@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.contracts import MOVIES, RAW_WATCH_SCHEMA, USERS, WATCH_HISTORY
-from reelflow.operators import activity, audits
+from reelflow.operators import activity, audience, audits
 from reelflow.operators import marts as mart_ops
 from reelflow.operators.cleaning import apply_contract, clean_table, stamp
 from reelflow.plans import stages
@@ -319,6 +319,18 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.peak_concurrency(stages.merge_landings([stream]), stream)
 
 
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten titles that share most of each title's audience."""
+    return audience.similar_titles(silver_sessions(spark, data_dir), silver_movies(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly active viewers of every day, from daily sketches that are stored first."""
+    path = storage.work_dir(spark, "rolling_active_users")
+    storage.write_snapshot(audience.daily_viewer_sketches(silver_sessions(spark, data_dir)), path)
+    return audience.rolling_active_users(spark.read.parquet(path))
+
+
 # -- audits ----------------------------------------------------------------
 
 
