@@ -14,7 +14,8 @@ A page is written into its own ``batch_id`` directory, replacing only that
 directory, and then committed by appending ``(batch_id, cursor, rows)`` to the
 commit log. A stop between the two steps leaves an uncommitted directory that
 readers ignore and that the next run rewrites in the same place. Page 0
-replaces the whole table, log included. The cursor is the number of source
+replaces the whole table, log included. Compaction writes all rows as one more batch and
+commits that it ``replaces`` the earlier ones. The cursor is the number of source
 rows loaded so far.
 
 Which rows a page holds is decided by content, not by position: the page is
@@ -32,10 +33,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from reelflow.contracts import RAW_WATCH_SCHEMA
-from reelflow.sources import storage
+from reelflow.sources import compaction, storage
 
 PAGE_SIZE = 10_000
 BATCH_COLUMN = "batch_id"
@@ -43,6 +44,7 @@ COMMIT_SCHEMA = StructType([
     StructField(BATCH_COLUMN, IntegerType(), False),
     StructField("cursor", LongType(), False),
     StructField("rows", LongType(), False),
+    StructField("replaces", BooleanType(), True),
 ])
 
 
@@ -93,16 +95,34 @@ class PagedIngest:
     def cursor(self) -> int:
         return self.last_commit()[1]
 
-    def committed(self) -> DataFrame | None:
-        """Bronze rows of committed pages only, the source columns in source order."""
+    def stored(self) -> DataFrame | None:
+        """The scan of all batches that count: the committed ones, from the last that replaced others on."""
         last, _ = self.last_commit()
         if last < 0:
             return None
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+        first = log.where("replaces").agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(0))).first()[0]
         full = StructType([StructField(BATCH_COLUMN, IntegerType(), True), *self.schema.fields])
         df = storage.read_optional(self.spark, self.bronze_path, full)
-        if df is None:
-            return None
-        return storage.decode_day(df.where(F.col(BATCH_COLUMN) <= last)).select(*[f"`{c}`" for c in self.schema.fieldNames()])
+        return None if df is None else df.where(F.col(BATCH_COLUMN).between(first, last))
+
+    def committed(self) -> DataFrame | None:
+        """Bronze rows of committed pages only, the source columns in source order."""
+        df = self.stored()
+        return None if df is None else storage.decode_day(df).select(*[f"`{c}`" for c in self.schema.fieldNames()])
+
+    def compact(self, rows_per_file: int = compaction.ROWS_PER_FILE) -> bool:
+        """Merge small files, leaving rows and cursor as they are; False if no day would have fewer files."""
+        df = self.stored()
+        files = {} if df is None else compaction.fewer_files(storage.decode_day(df.withColumn("file", F.col("_metadata.file_path"))), rows_per_file)
+        if not files:
+            return False
+        last, cursor = self.last_commit()
+        rows = storage.encode_day(self.committed())
+        compaction.deal(rows, {storage.DAY_MARK + d if d is not None else None: n for d, n in files.items()}).write.mode("overwrite").partitionBy(
+            "watch_date").parquet(f"{self.bronze_path}/{BATCH_COLUMN}={last + 1}")
+        self._commit(last + 1, cursor, 0, replaces=True)
+        return True
 
     # -- one run -------------------------------------------------------
     def pending_days(self, source: DataFrame, loaded: DataFrame) -> list[tuple[object, int]]:
@@ -177,8 +197,8 @@ class PagedIngest:
         finally:
             page.unpersist()
 
-    def _commit(self, batch_id: int, cursor: int, rows: int) -> None:
-        entry = self.spark.createDataFrame([(batch_id, cursor, rows)], COMMIT_SCHEMA)
+    def _commit(self, batch_id: int, cursor: int, rows: int, replaces: bool = False) -> None:
+        entry = self.spark.createDataFrame([(batch_id, cursor, rows, replaces)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commit_path)
 
     def drain(self, source: DataFrame, max_runs: int | None = None) -> list[PageResult]:

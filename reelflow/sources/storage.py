@@ -24,6 +24,10 @@ GOLD_DATABASE = "reelflow_gold"
 ABSENT_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+# First letter of text days in directory names.
+DAY_MARK = "d"
+
+
 class UnreadableTable(RuntimeError):
     """Stored data of a table is lost or can't be read."""
 
@@ -120,7 +124,7 @@ def write_dimension(df: DataFrame, path: str) -> None:
 
 def encode_day(df: DataFrame, day_column: str = "watch_date") -> DataFrame:
     """Mark text days with a first letter, as a directory name cannot tell an empty text from NULL."""
-    return df.withColumn(day_column, F.concat(F.lit("d"), day_column)) if dict(df.dtypes)[day_column] == "string" else df
+    return df.withColumn(day_column, F.concat(F.lit(DAY_MARK), day_column)) if dict(df.dtypes)[day_column] == "string" else df
 
 
 def decode_day(df: DataFrame, day_column: str = "watch_date") -> DataFrame:

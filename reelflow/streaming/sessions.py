@@ -13,6 +13,7 @@ Each micro-batch writes the winners it updated into silver under
 so a replayed batch lands in the same place once. Silver is read by keeping
 the smallest version per session over all epochs (merge on read); since the
 state only ever lowers a session's winner, this equals the state itself.
+Many small epochs can be merged into one at any time (:func:`compact`).
 A static batch landing can seed silver as epoch -1.
 """
 
@@ -24,16 +25,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from reelflow.contracts import WATCH_HISTORY
 from reelflow.operators.cleaning import apply_contract, keep_smallest_per_key, stamp
-from reelflow.sources import storage
+from reelflow.sources import compaction, storage
 
 KEY = WATCH_HISTORY.key
 VALUE_COLUMNS = [c for c in WATCH_HISTORY.columns if c != KEY]
 EPOCH = "epoch"
 SEED_EPOCH = -1
+COMPACTION_SCHEMA = StructType([StructField("number", LongType()), StructField("replaced", ArrayType(LongType()))])
 SILVER_SCHEMA = WATCH_HISTORY.schema(with_audit=True)
 # Keeps state on local disk with incremental checkpoints, so state that grows
 # with the number of sessions is not bounded by executor memory.
@@ -72,13 +74,44 @@ def seed_silver(batch_landing: DataFrame, silver_path: str, run_date: dt.date) -
     write_epoch(keep_smallest_per_key(typed, KEY), silver_path, SEED_EPOCH, run_date)
 
 
-def read_versions(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Every stored version of every session, over all written epochs."""
+def stored(spark: SparkSession, silver_path: str) -> DataFrame | None:
+    """The scan of all epochs that count, with their number: those that no compaction has replaced."""
     schema = StructType([StructField(EPOCH, LongType(), True), *SILVER_SCHEMA.fields])
     df = storage.read_optional(spark, silver_path, schema)
+    log = storage.read_optional(spark, f"{silver_path}/_compactions", COMPACTION_SCHEMA)
+    if df is None or log is None:
+        return df
+    last = log.orderBy(F.desc("number")).first()
+    replaced = {} if last is None else last["replaced"]
+    return df.where(~F.col(EPOCH).isin(replaced)) if replaced else df
+
+
+def read_versions(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Every stored version of every session, over all epochs that count."""
+    df = stored(spark, silver_path)
     return spark.createDataFrame([], SILVER_SCHEMA) if df is None else df.select(*SILVER_SCHEMA.fieldNames())
 
 
+def compact(spark: SparkSession, silver_path: str, rows_per_file: int = compaction.ROWS_PER_FILE) -> bool:
+    """Merge the epochs of a streamed silver table into one with few files; False if no day would have fewer files.
+
+    The merged rows are written as an epoch of their own first; then one entry in a log says which epochs it replaces.
+    Epochs still being written don't take part. The stream goes on as before: an epoch that it repeats holds the
+    rows that were merged, and later ones come on top.
+    """
+    df, known = stored(spark, silver_path), epochs(spark, silver_path)
+    files = {} if df is None else compaction.fewer_files(df.withColumn("file", F.col("_metadata.file_path")), rows_per_file)
+    if not files:
+        return False
+    done = [e for e in known if storage.path_exists(spark, f"{silver_path}/{EPOCH}={e}/_SUCCESS")]
+    merged = keep_smallest_per_key(df.where(F.col(EPOCH).isin(done)).select(*SILVER_SCHEMA.fieldNames()), KEY, order=WATCH_HISTORY.columns)
+    number = min([SEED_EPOCH, *known]) - 1
+    compaction.deal(merged, files).write.mode("overwrite").partitionBy("watch_date").parquet(f"{silver_path}/{EPOCH}={number}")
+    entry = spark.createDataFrame([(-number, done)], COMPACTION_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{silver_path}/_compactions")
+    return True
+
+
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver sessions: the smallest version per session over every written epoch."""
     return keep_smallest_per_key(read_versions(spark, silver_path), KEY, order=WATCH_HISTORY.columns)
