@@ -183,34 +183,61 @@ class PagedIngest:
         page = self.next_page(source, loaded, days).persist()
         try:
             rows = page.count()
-            if rows == 0:
-                return PageResult(batch_id, cursor, 0)
-            out = storage.encode_day(page).withColumn(BATCH_COLUMN, F.lit(batch_id))
-            if batch_id == 0:
-                (out.hint("rebalance", "watch_date").write.mode("overwrite")
-                 .option("partitionOverwriteMode", "static")
-                 .partitionBy(BATCH_COLUMN, "watch_date").parquet(self.bronze_path))
-            else:
-                storage.write_by_day(page, f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}", "overwrite")
-            self._commit(batch_id, cursor + rows, rows)
-            return PageResult(batch_id, cursor, rows)
+            return self._load(page, batch_id, cursor, rows) if rows else PageResult(batch_id, cursor, 0)
         finally:
             page.unpersist()
 
+    def _load(self, page: DataFrame, batch_id: int, cursor: int, rows: int) -> PageResult:
+        """Write a page into its own directory, then commit it."""
+        if batch_id == 0:
+            out = storage.encode_day(page).withColumn(BATCH_COLUMN, F.lit(batch_id))
+            (out.hint("rebalance", "watch_date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static")
+             .partitionBy(BATCH_COLUMN, "watch_date").parquet(self.bronze_path))
+        else:
+            storage.write_by_day(page, f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}", "overwrite")
+        self._commit(batch_id, cursor + rows, rows)
+        return PageResult(batch_id, cursor, rows)
+
     def _commit(self, batch_id: int, cursor: int, rows: int, replaces: bool = False) -> None:
         entry = self.spark.createDataFrame([(batch_id, cursor, rows, replaces)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commit_path)
 
     def drain(self, source: DataFrame, max_runs: int | None = None) -> list[PageResult]:
-        """Run until a run reads nothing; returns the runs that wrote rows."""
+        """Load page after page until nothing is left, or ``max_runs`` pages; returns the pages.
+
+        The pages are those of as many single runs, but the source is read only once: all rows not yet loaded are sorted into a
+        backlog, and each page is a range of it. After a stop, the next run or drain goes on behind the last committed page.
+        """
+        last, cursor = self.last_commit()
+        backlog, starts = self._backlog(source)
         done = []
-        while max_runs is None or len(done) < max_runs:
-            r = self.run(source)
-            if r.rows == 0:
-                break
-            done.append(r)
+        for first, end, rows in starts[:max_runs]:
+            page = backlog.where((F.col("place") >= first) & (F.col("place") < end)).drop("place")
+            done.append(self._load(page, last + 1 + len(done), cursor, rows))
+            cursor = done[-1].cursor_after
         return done
 
+    def _backlog(self, source: DataFrame) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+        """Rows not yet loaded, written in page order with a rising ``place``, and (first place, end, rows) of each page.
+
+        Places have gaps between the sorted parts; the size of each part is all that the pages are worked out from.
+        """
+        source, loaded, order = self._typed(source), self.committed(), page_order(self.schema.fieldNames())
+        pending = source if loaded is None else source.exceptAll(loaded)
+        path = storage.work_dir(self.spark, "backlog")
+        pending.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
+        backlog = self.spark.read.schema(StructType([*self.schema.fields, StructField("place", LongType())])).parquet(path)
+        part = F.shiftright("place", 33)
+        sizes = sorted(map(tuple, backlog.groupBy(part.alias("part")).count().collect()))
+        firsts, before, total = [], 0, sum(n for _, n in sizes)
+        for number, n in sizes:
+            begun = -(-before // self.page_size) * self.page_size
+            firsts += [(number << 33) + at - before for at in range(begun, before + n, self.page_size)]
+            before += n
+        ends = [*firsts[1:], 1 << 62]
+        return backlog, [(first, end, min(self.page_size, total - i * self.page_size)) for i, (first, end) in enumerate(zip(firsts, ends))]
+
 
 def read_bronze_watch(spark: SparkSession, bronze_path: str) -> DataFrame | None:
     """The session rows of a bronze landing, or None when it holds none.

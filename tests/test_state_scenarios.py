@@ -101,6 +101,19 @@ def test_back_dated_and_repeated_inserts_load_once(spark, bronze):
     assert bag(ingest.committed()) == bag(grown)
 
 
+def test_drained_pages_are_those_of_single_runs(spark, bronze):
+    src = frame(spark, make_rows(47) + make_rows(3)).repartition(5)
+    for path in ("runs", "drain"):
+        PagedIngest(spark, f"{bronze}/{path}", page_size=7).run(frame(spark, make_rows(9)))
+    one_by_one, at_once = (PagedIngest(spark, f"{bronze}/{path}", page_size=10) for path in ("runs", "drain"))
+    sizes = [one_by_one.run(src).rows for _ in range(6)]
+    assert [r.rows for r in at_once.drain(src, max_runs=2)] == sizes[:2]
+    assert [r.rows for r in at_once.drain(src)] == sizes[2:5] and sizes[5] == 0 and at_once.drain(src) == []
+    assert at_once.cursor() == one_by_one.cursor() == 50
+    for batch in range(6):
+        assert bag(at_once.stored().where(f"batch_id = {batch}")) == bag(one_by_one.stored().where(f"batch_id = {batch}"))
+
+
 def _landings(spark, rows):
     return {"batch": frame(spark, rows), "stream": None}
 
