@@ -74,10 +74,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, evidence:
         text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Learn from labelled documents.
 
-    At most ``sample_rows`` labelled rows are used, chosen by a hash of their id, and all words that occur
-    in three of their toxic documents or more, at least twice as often as in the others, and too often to be chance
-    (``evidence`` is the least chi-squared statistic). Only these words' places in the sample reach the driver. Labels other than 0 and 1 are ignored. Without
-    a toxic document, every score is the same small leak.
+    At most ``sample_rows`` labelled rows are used, chosen by a hash of their id, and all words that occur in three of
+    their toxic documents or more, at least double the odds that a document is toxic, and do so too often to be chance
+    (``evidence`` is the least chi-squared statistic). Only these words' places in the sample reach the driver. Labels
+    other than 0 and 1 are ignored. Without a toxic document, every score is the same small leak.
     """
     chosen = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_toxic")).where(
         "_toxic IN (0, 1) AND _id IS NOT NULL").orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
@@ -89,11 +89,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, evidence:
         F.sum("_toxic").alias("bad"), F.count("*").alias("n")).where("bad >= 3")
     total = sample.agg(F.coalesce(F.sum("_toxic"), F.lit(0)).alias("bad"), F.count("*").alias("n")).first()
     base = (total["bad"] + 0.5) / (total["n"] + 1)
-    lift = F.log((F.col("bad") + base) / (F.col("n") + 1) / base)
-    # How much likelier the word's share of toxic documents is than the usual share, as a chi-squared statistic.
     n, bad = F.col("n"), F.col("bad")
+    stands_out = bad * (1 - base) > 2 * (n - bad) * base
+    # How much likelier the word's share of toxic documents is than the usual share, as a chi-squared statistic.
     surprise = 2 * (bad * F.log(bad / n / base) + F.when(n > bad, (n - bad) * F.log((1 - bad / n) / (1 - base))).otherwise(0))
-    best = counts.where((lift > np.log(2)) & (surprise > evidence)).orderBy("word").collect()
+    best = counts.where(stands_out & (surprise > evidence)).orderBy("word").collect()
     index = {r["word"]: i for i, r in enumerate(best)}
 
     @F.arrow_udf("array<array<int>>")

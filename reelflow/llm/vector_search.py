@@ -108,7 +108,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int, path: str, sc
 
     Components x become floor(``scale`` * x). Null or empty vectors and those with a null or non-finite
     component take no part, and only vectors of one length are compared. Rows with the query's own id are no
-    candidates; an id that occurs more than once may be found once for each row.
+    candidates; an id that occurs more than once may be found once for each row. Scores are exact as long as the products of
+    two vectors' components, signs aside, add up to less than 2**53.
 
     The trees are written below ``path``, which all executors must reach. Each block of queries is first searched in
     one shard; the k-th score found there lets the search of all others skip most boxes.
@@ -121,7 +122,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int, path: str, sc
         x, lambda v: F.floor(F.lit(scale) * v.cast("double")).cast("long")).alias("v"), is_query.alias("q")).where(
         F.col("id").isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))))
     _blocks(valid.select("id", "v"), SHARD_ROWS, True).write.parquet(f"{path}/trees")
-    _blocks(valid.where("q").select("id", "v").coalesce(8), QUERY_ROWS, False).write.parquet(f"{path}/queries")
+    _blocks(valid.where("q").select("id", "v").hint("rebalance"), QUERY_ROWS, False).write.parquet(f"{path}/queries")
     trees, queries = (spark.read.parquet(f"{path}/{name}") for name in ("trees", "queries"))
     shards = trees.groupBy("dims").agg(F.sort_array(F.collect_list("block")).alias("shards"))  # a number per 16k rows
 
