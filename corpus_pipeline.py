@@ -16,13 +16,14 @@ from reelflow.sources.storage import read_table, work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality_ledger.measure(docs).where(quality_ledger.passes("v1")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return quality_ledger.measure(rows).where(quality_ledger.passes("v1")).select("row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely civil than toxic."""
     model = jobs.toxicity_model(spark, docs, data_dir)
-    return docs.withColumn("_toxicity", tox.toxicity(F.col("text"), model)).where("_toxicity.score < 0.5").drop("_toxicity")
+    return docs.select(F.struct("*").alias("row"), tox.toxicity(F.col("text"), model).alias("found")).where("found.score < 0.5").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,14 +32,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Ids may repeat: a document is known by its id and text together, so unlike texts with the same id all stay.
     """
     path = work_dir(spark, "near-copies")
-    rows = docs.withColumn("_row", F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
-    jaccard_join.near_groups(rows, path, words=5, percent=80, id_column="_row").groupBy(
-        F.col("doc_id").alias("_row"), "component_id").count().write.parquet(f"{path}/groups")
+    rows = docs.select(F.struct("*").alias("row"), "text", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    jaccard_join.near_groups(rows.select("key", "text"), path, words=5, percent=80, id_column="key").groupBy(
+        F.col("doc_id").alias("key"), "component_id").count().write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
-    once = rows.join(groups.where("count > 1 OR _row <> component_id").select("_row"), "_row", "left_anti")
-    repeated = rows.join(groups.where("count > 1 AND _row = component_id").select("_row"), "_row", "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["_row"])).select(*docs.columns)
+    once = rows.join(groups.where("count > 1 OR key <> component_id").select("key"), "key", "left_anti")
+    repeated = rows.join(groups.where("count > 1 AND key = component_id").select("key"), "key", "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["key"])).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
