@@ -291,3 +291,23 @@ ROLLING_ACTIVE_USERS_SQL = _with_silver("""SELECT d.watch_date,
   COUNT(DISTINCT s.user_id) FILTER (WHERE s.watch_date > d.watch_date - 7) AS viewers_7d, COUNT(DISTINCT s.user_id) AS viewers_28d
 FROM (SELECT DISTINCT watch_date FROM s WHERE watch_date IS NOT NULL) d
 JOIN s ON s.watch_date <= d.watch_date AND s.watch_date > d.watch_date - 28 GROUP BY d.watch_date""")
+
+WEEKLY_CHARTS_SQL = f"""WITH s AS ({SILVER_SESSIONS_SQL}), m AS ({SILVER_MOVIES_SQL}),
+charts AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY week_start, country ORDER BY total_watch_minutes DESC, movie_id) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('week', watch_date) AS DATE) AS week_start, location_country AS country, movie_id,
+      CAST(SUM(watch_duration_minutes) AS BIGINT) AS total_watch_minutes
+    FROM s WHERE watch_date IS NOT NULL AND location_country <> '' AND movie_id IN (SELECT movie_id FROM m) GROUP BY ALL)
+  WHERE total_watch_minutes IS NOT NULL) WHERE rank <= 10)
+SELECT c.week_start, c.country, c.rank, c.movie_id, m.title, c.total_watch_minutes, p.rank AS previous_rank,
+  (SELECT CAST(COUNT(*) AS INTEGER) FROM charts x WHERE x.country = c.country AND x.movie_id = c.movie_id AND x.week_start <= c.week_start) AS weeks_in_chart
+FROM charts c JOIN m ON m.movie_id = c.movie_id
+LEFT JOIN charts p ON p.country = c.country AND p.movie_id = c.movie_id AND p.week_start = c.week_start - 7"""
+
+TITLE_REVENUE_SQL = _with_silver(f"""SELECT month, movie_id, title, COUNT(*) AS paying_viewers, CAST(SUM(minutes) AS BIGINT) AS total_watch_minutes,
+  SUM(spend * minutes / all_minutes) AS revenue
+FROM (SELECT *, SUM(minutes) OVER (PARTITION BY month, user_id) AS all_minutes
+  FROM (SELECT CAST(date_trunc('month', watch_date) AS DATE) AS month, s.user_id, m.movie_id, m.title, CAST(u.monthly_spend AS DOUBLE) AS spend,
+      SUM(watch_duration_minutes) AS minutes
+    FROM s JOIN m ON m.movie_id = s.movie_id JOIN ({SILVER_USERS_SQL}) u ON u.user_id = s.user_id
+    WHERE watch_date IS NOT NULL AND watch_duration_minutes > 0 AND u.monthly_spend > 0 GROUP BY ALL))
+GROUP BY month, movie_id, title""")

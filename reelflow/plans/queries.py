@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.contracts import MOVIES, RAW_WATCH_SCHEMA, USERS, WATCH_HISTORY
-from reelflow.operators import activity, audience, audits
+from reelflow.operators import activity, audience, audits, charts
 from reelflow.operators import marts as mart_ops
 from reelflow.operators.cleaning import apply_contract, clean_table, stamp
 from reelflow.plans import stages
@@ -331,6 +331,16 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_active_users(spark.read.parquet(path))
 
 
+def weekly_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's ten most watched titles per week, with their move since the week before."""
+    return charts.weekly_charts(silver_sessions(spark, data_dir), silver_movies(spark, data_dir))
+
+
+def title_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What subscribers pay, divided among the titles they watch, per month."""
+    return charts.title_revenue(silver_sessions(spark, data_dir), silver_users(spark, data_dir), silver_movies(spark, data_dir))
+
+
 # -- audits ----------------------------------------------------------------
 
 
