@@ -115,8 +115,17 @@ def union_landings(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def without_matches(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows that agree with none of the others in the given columns, NULL equalling NULL."""
+def _match(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
     others = others.select(*[F.col(c).alias(f"__{c}") for c in columns])
     same = [rows[c].eqNullSafe(others[f"__{c}"]) for c in columns]
-    return rows.join(others, same, "left_anti")
+    return rows.join(others, same, how)
+
+
+def with_matches(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that agree with one of the others in the given columns, NULL equalling NULL."""
+    return _match(rows, others, columns, "left_semi")
+
+
+def without_matches(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that agree with none of the others in the given columns, NULL equalling NULL."""
+    return _match(rows, others, columns, "left_anti")

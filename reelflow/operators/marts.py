@@ -6,19 +6,31 @@ aggregation folds a title that holds a large share of all sessions into one
 row per map task, and the join then pairs two tables of at most one row per
 title, which adaptive execution can broadcast when it is small. This is exact
 because silver movies hold one row per ``movie_id``.
+
+Instead of sessions, marts also take the session totals of
+:mod:`reelflow.operators.mart_totals`, whose rows each stand for several sessions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTES = "watch_duration_minutes"
 
 
+def _sessions(watch: DataFrame) -> Column:
+    return F.sum("sessions") if "sessions" in watch.columns else F.count(F.lit(1))
+
+
+def _mean(watch: DataFrame, column: str) -> Column:
+    known = f"with_{column}"
+    return F.try_divide(F.sum(column), F.sum(known)) if known in watch.columns else F.avg(column)
+
+
 def _per_title(watch: DataFrame) -> DataFrame:
     return watch.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("views"),
+        _sessions(watch).alias("views"),
         F.sum(MINUTES).alias("minutes"),
     )
 
@@ -26,9 +38,9 @@ def _per_title(watch: DataFrame) -> DataFrame:
 def user_engagement(watch: DataFrame) -> DataFrame:
     """Sessions, total and mean minutes and latest viewing day per user."""
     return watch.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
+        _sessions(watch).alias("sessions"),
         F.sum(MINUTES).alias("total_watch_minutes"),
-        F.avg(MINUTES).alias("avg_session_minutes"),
+        _mean(watch, MINUTES).alias("avg_session_minutes"),
         F.max("watch_date").alias("last_watch_date"),
     )
 
@@ -88,7 +100,7 @@ def peak_hours(watch: DataFrame) -> DataFrame:
     """Sessions and minutes per viewing day (silver keeps no hour)."""
     return (
         watch.groupBy("watch_date")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum(MINUTES).alias("total_watch_minutes"))
+        .agg(_sessions(watch).alias("sessions"), F.sum(MINUTES).alias("total_watch_minutes"))
         .orderBy(F.asc_nulls_first("watch_date"))
     )
 
@@ -97,7 +109,7 @@ def country_insights(watch: DataFrame) -> DataFrame:
     """Sessions and minutes per session country, ranked by minutes."""
     return (
         watch.groupBy(F.col("location_country").alias("country"))
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum(MINUTES).alias("total_watch_minutes"))
+        .agg(_sessions(watch).alias("sessions"), F.sum(MINUTES).alias("total_watch_minutes"))
         .orderBy(F.desc_nulls_last("total_watch_minutes"), F.asc_nulls_first("country"))
     )
 
@@ -125,7 +137,7 @@ def ratings_vs_popularity(movies: DataFrame, watch: DataFrame, unwatched_views:
 def completion_rate(watch: DataFrame) -> DataFrame:
     """Mean progress per session movie id; unknown ids keep their rows."""
     return watch.groupBy("movie_id").agg(
-        F.avg("progress_percentage").alias("avg_completion_rate")
+        _mean(watch, "progress_percentage").alias("avg_completion_rate")
     )
 
 

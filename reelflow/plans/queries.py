@@ -42,7 +42,7 @@ def _landings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]
     )
 
 
-def _source_layout(spark: SparkSession, data_dir: str, name: str, with_batch: bool = True) -> Layout:
+def source_layout(spark: SparkSession, data_dir: str, name: str, with_batch: bool = True) -> Layout:
     """A fresh warehouse whose bronze zone is the given source tables."""
     paths = {
         "bronze_users": storage.table_path(data_dir, "users"),
@@ -76,20 +76,20 @@ def silver_users(spark: SparkSession, data_dir: str, run_date: dt.date | None =
 
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver movies written from the movies table, read back."""
-    layout = _source_layout(spark, data_dir, "clean_movies")
+    layout = source_layout(spark, data_dir, "clean_movies")
     stages.clean_dimension(spark, layout.bronze_movies, layout.silver("movies"), MOVIES, stages.today(spark))
     return spark.read.parquet(layout.silver("movies"))
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver users written from the users table, read back."""
-    layout = _source_layout(spark, data_dir, "clean_users")
+    layout = source_layout(spark, data_dir, "clean_users")
     stages.clean_dimension(spark, layout.bronze_users, layout.silver("users"), USERS, stages.today(spark))
     return spark.read.parquet(layout.silver("users"))
 
 
 def _clean_watch_runs(spark: SparkSession, data_dir: str, name: str, runs: int, mode: str) -> DataFrame:
-    layout = _source_layout(spark, data_dir, name)
+    layout = source_layout(spark, data_dir, name)
     run_date = stages.today(spark)
     for _ in range(runs):
         stages.clean_watch_history(spark, _landings(spark, data_dir), layout.silver("watch_history"),
@@ -129,7 +129,7 @@ def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stage on empty silver; rows and distinct keys of each silver table."""
-    layout = _source_layout(spark, data_dir, "silver_cleaning")
+    layout = source_layout(spark, data_dir, "silver_cleaning")
     stages.silver_cleaning(spark, layout)
     tables = {
         "movies": (spark.read.parquet(layout.silver("movies")), MOVIES.key),
@@ -393,14 +393,14 @@ def _mart_counts(spark: SparkSession, published: dict[str, DataFrame]) -> DataFr
 
 def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the source tables into silver, then publish the eight marts; rows per mart."""
-    layout = _source_layout(spark, data_dir, "gold_marts")
+    layout = source_layout(spark, data_dir, "gold_marts")
     stages.silver_cleaning(spark, layout)
     return _mart_counts(spark, stages.gold_marts(spark, layout))
 
 
 def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days of viewing and which cleaning run the published marts cover."""
-    layout = _source_layout(spark, data_dir, "mart_freshness")
+    layout = source_layout(spark, data_dir, "mart_freshness")
     stages.silver_cleaning(spark, layout)
     stages.gold_marts(spark, layout)
     return spark.read.parquet(layout.gold("mart_freshness"))

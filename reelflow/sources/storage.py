@@ -155,12 +155,17 @@ def read_by_day(spark: SparkSession, path: str, schema: StructType, day_column:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the files at ``path`` and show them in the catalog as ``name`` of the gold database.
+    """Replace the files at ``path`` and show them in the catalog; returns the table read back through the catalog."""
+    write_snapshot(df, path)
+    return show_table(spark, name, path)
+
+
+def show_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Show the files at ``path`` in the catalog as ``name`` of the gold database.
 
     The database holds published marts only, and no table is ever dropped: one that
-    exists is pointed at the new files. Returns the table read back through the catalog.
+    exists is pointed at the new files.
     """
-    write_snapshot(df, path)
     table = f"{GOLD_DATABASE}.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DATABASE}")
     if spark.catalog.tableExists(table):
