@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.contracts import MOVIES, RAW_WATCH_SCHEMA, USERS, WATCH_HISTORY
-from reelflow.operators import activity, audience, audits, charts
+from reelflow.operators import activity, audience, audits, charts, churn, recommendations
 from reelflow.operators import marts as mart_ops
 from reelflow.operators.cleaning import apply_contract, clean_table, stamp
 from reelflow.plans import stages
@@ -319,6 +319,17 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.peak_concurrency(stages.merge_landings([stream]), stream)
 
 
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each viewer is to have no session in the four weeks from June 2024 on."""
+    return churn.churn_risk(silver_sessions(spark, data_dir), dt.date(2024, 6, 1))
+
+
+def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles new to each viewer, learned from the sessions before June 2024."""
+    earlier = silver_sessions(spark, data_dir).where(F.col("watch_date") < F.lit(dt.date(2024, 6, 1)))
+    return recommendations.recommend_titles(earlier, silver_movies(spark, data_dir))
+
+
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten titles that share most of each title's audience."""
     return audience.similar_titles(silver_sessions(spark, data_dir), silver_movies(spark, data_dir))
