@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 EVERY_GENRE = "all"
 
 
-def recommend_titles(watch: DataFrame, movies: DataFrame, count: int = 10, caution: float = 30.0) -> DataFrame:
+def recommend_titles(watch: DataFrame, movies: DataFrame, count: int = 10, caution: float = 100.0) -> DataFrame:
     """The ``count`` titles that each viewer is likeliest to watch next: (user_id, rank, movie_id, title, score).
 
     A title scores its distinct viewers, raised where the viewer has watched more of its genre than others do; ``caution`` is
@@ -17,7 +17,8 @@ def recommend_titles(watch: DataFrame, movies: DataFrame, count: int = 10, cauti
     viewer or a catalogue title don't count; titles without a genre form one.
 
     Nobody's list is ranked against the whole catalogue. With n titles of a genre watched, the best new ones are among its
-    first n + ``count``; genres never watched are raised by nothing, so theirs are among the first of all titles.
+    first n + ``count``; genres never watched are raised by nothing, so theirs are among the first of all titles. Only the
+    catalogue itself, whose size doesn't depend on the sessions, is put in order as a whole.
     """
     genre = F.concat(F.lit("genre "), F.coalesce(F.concat(F.lit(":"), "genre_primary"), F.lit("")))
     catalogue = movies.where(F.col("movie_id").isNotNull()).select("movie_id", "title", genre.alias("genre"))
