@@ -13,7 +13,8 @@ Layout of the bronze table::
 A page is written into its own ``batch_id`` directory, replacing only that
 directory, and then committed by appending ``(batch_id, cursor, rows)`` to the
 commit log. A stop between the two steps leaves an uncommitted directory that
-readers ignore and that the next run rewrites in the same place. Page 0
+readers ignore and that the next run rewrites in the same place. A drain writes many
+pages in one job and commits them together. Page 0
 replaces the whole table, log included. Compaction writes all rows as one more batch and
 commits that it ``replaces`` the earlier ones. The cursor is the number of source
 rows loaded so far.
@@ -39,6 +40,8 @@ from reelflow.contracts import RAW_WATCH_SCHEMA
 from reelflow.sources import compaction, storage
 
 PAGE_SIZE = 10_000
+# A drain writes and commits up to this many pages together.
+PAGES_PER_WRITE = 500
 BATCH_COLUMN = "batch_id"
 COMMIT_SCHEMA = StructType([
     StructField(BATCH_COLUMN, IntegerType(), False),
@@ -190,36 +193,61 @@ class PagedIngest:
     def _load(self, page: DataFrame, batch_id: int, cursor: int, rows: int) -> PageResult:
         """Write a page into its own directory, then commit it."""
         if batch_id == 0:
-            out = storage.encode_day(page).withColumn(BATCH_COLUMN, F.lit(batch_id))
-            (out.hint("rebalance", "watch_date").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static")
-             .partitionBy(BATCH_COLUMN, "watch_date").parquet(self.bronze_path))
+            self._replace_table(page.withColumn(BATCH_COLUMN, F.lit(batch_id)).hint("rebalance", "watch_date"))
         else:
             storage.write_by_day(page, f"{self.bronze_path}/{BATCH_COLUMN}={batch_id}", "overwrite")
         self._commit(batch_id, cursor + rows, rows)
         return PageResult(batch_id, cursor, rows)
 
+    def _replace_table(self, pages: DataFrame) -> None:
+        (storage.encode_day(pages).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(BATCH_COLUMN, "watch_date").parquet(self.bronze_path))
+
     def _commit(self, batch_id: int, cursor: int, rows: int, replaces: bool = False) -> None:
-        entry = self.spark.createDataFrame([(batch_id, cursor, rows, replaces)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.commit_path)
+        self._log([(batch_id, cursor, rows, replaces)])
+
+    def _log(self, entries: list[tuple[int, int, int, bool]]) -> None:
+        self.spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
 
     def drain(self, source: DataFrame, max_runs: int | None = None) -> list[PageResult]:
         """Load page after page until nothing is left, or ``max_runs`` pages; returns the pages.
 
         The pages are those of as many single runs, but the source is read only once: all rows not yet loaded are sorted into a
-        backlog, and each page is a range of it. After a stop, the next run or drain goes on behind the last committed page.
+        backlog, and each page is a range of it. Pages are written many at a time; one whose folder a stopped run left behind is
+        written on its own, replacing it. After a stop, the next run or drain goes on behind the last committed page.
         """
         last, cursor = self.last_commit()
         backlog, starts = self._backlog(source)
-        done = []
-        for first, end, rows in starts[:max_runs]:
-            page = backlog.where((F.col("place") >= first) & (F.col("place") < end)).drop("place")
-            done.append(self._load(page, last + 1 + len(done), cursor, rows))
-            cursor = done[-1].cursor_after
-        return done
+        folders = storage.list_dirs(self.spark, self.bronze_path) if last >= 0 else []
+        left = {int(f.split("=")[1]) for f in folders if f.startswith(f"{BATCH_COLUMN}=")}
+        pages = []
+        for _, _, rows in starts[:max_runs]:
+            pages.append(PageResult(last + 1 + len(pages), cursor, rows))
+            cursor += rows
+        at = 0
+        while at < len(pages):
+            end = at + 1
+            if pages[at].batch_id not in left:
+                while end < min(len(pages), at + PAGES_PER_WRITE) and pages[end].batch_id not in left:
+                    end += 1
+            rows = backlog.where((F.col("place") >= starts[at][0]) & (F.col("place") < starts[end - 1][1]))
+            if end == at + 1:
+                self._load(rows.drop("place", "page"), pages[at].batch_id, pages[at].cursor_before, pages[at].rows)
+            else:
+                self._load_many(rows.withColumn(BATCH_COLUMN, (F.col("page") + last + 1).cast("int")).drop("place", "page"), pages[at:end])
+            at = end
+        return pages
+
+    def _load_many(self, rows: DataFrame, pages: list[PageResult]) -> None:
+        """Write rows, which have their page's ``batch_id``, into the directories of new pages, then commit all of them."""
+        if pages[0].batch_id == 0:
+            self._replace_table(rows)
+        else:
+            storage.encode_day(rows).write.mode("append").partitionBy(BATCH_COLUMN, "watch_date").parquet(self.bronze_path)
+        self._log([(page.batch_id, page.cursor_after, page.rows, False) for page in pages])
 
     def _backlog(self, source: DataFrame) -> tuple[DataFrame, list[tuple[int, int, int]]]:
-        """Rows not yet loaded, written in page order with a rising ``place``, and (first place, end, rows) of each page.
+        """Rows not yet loaded, written in page order with a rising ``place``, their ``page`` from 0, and (first place, end, rows) of each page.
 
         Places have gaps between the sorted parts; the size of each part is all that the pages are worked out from.
         """
@@ -230,12 +258,16 @@ class PagedIngest:
         backlog = self.spark.read.schema(StructType([*self.schema.fields, StructField("place", LongType())])).parquet(path)
         part = F.shiftright("place", 33)
         sizes = sorted(map(tuple, backlog.groupBy(part.alias("part")).count().collect()))
-        firsts, before, total = [], 0, sum(n for _, n in sizes)
+        firsts, parts, before, total = [], [], 0, sum(n for _, n in sizes)
         for number, n in sizes:
+            parts.append((number, before - (number << 33)))
             begun = -(-before // self.page_size) * self.page_size
             firsts += [(number << 33) + at - before for at in range(begun, before + n, self.page_size)]
             before += n
         ends = [*firsts[1:], 1 << 62]
+        shifts = F.broadcast(self.spark.createDataFrame(parts, "part bigint, shift bigint"))
+        backlog = backlog.join(shifts, part == F.col("part")).withColumn("page", F.floor((F.col("place") + F.col("shift")) / self.page_size)).drop(
+            "part", "shift")
         return backlog, [(first, end, min(self.page_size, total - i * self.page_size)) for i, (first, end) in enumerate(zip(firsts, ends))]
 
 

@@ -114,6 +114,28 @@ def test_drained_pages_are_those_of_single_runs(spark, bronze):
         assert bag(at_once.stored().where(f"batch_id = {batch}")) == bag(one_by_one.stored().where(f"batch_id = {batch}"))
 
 
+def test_a_drain_commits_many_pages_at_once(spark, bronze):
+    src = frame(spark, make_rows(45))
+    ingest = PagedIngest(spark, bronze, page_size=10)
+    assert [r.rows for r in ingest.drain(src)] == [10, 10, 10, 10, 5]
+    assert storage.count_files(spark, ingest.commit_path) == 1
+    assert bag(ingest.committed()) == bag(src)
+
+
+def test_pages_of_a_stopped_drain_are_replaced(spark, bronze, monkeypatch):
+    ingest = PagedIngest(spark, bronze, page_size=10)
+    first = make_rows(45)
+    ingest.drain(frame(spark, first), max_runs=1)
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_log", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            ingest.drain(frame(spark, first), max_runs=3)
+    assert ingest.cursor() == 10 and ingest.committed().count() == 10
+    grown = frame(spark, first + make_rows(30, start=100, day=lambda i: "2023-12-31"))
+    assert [r.batch_id for r in ingest.drain(grown)] == [1, 2, 3, 4, 5, 6, 7]
+    assert bag(ingest.committed()) == bag(grown) and ingest.cursor() == 75
+
+
 def _landings(spark, rows):
     return {"batch": frame(spark, rows), "stream": None}
 
