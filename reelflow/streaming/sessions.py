@@ -20,7 +20,8 @@ A static batch landing can seed silver as epoch -1.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,21 @@ def write_epoch(df: DataFrame, silver_path: str, epoch: int, run_date: dt.date)
     storage.write_by_day(stamp(df, run_date), f"{silver_path}/{EPOCH}={epoch}", "overwrite")
 
 
+@contextmanager
+def adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution for the writes of a micro-batch, whose session has it turned off.
+
+    Without it Spark ignores the rebalancing by day, and every task writes a file for every day.
+    """
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def epochs(spark: SparkSession, silver_path: str) -> list[int]:
     """Epochs in which a silver table was written; none for one that only batch runs have written."""
     return [int(d.split("=")[1]) for d in storage.list_dirs(spark, silver_path) if d.startswith(f"{EPOCH}=")]
@@ -129,7 +145,8 @@ def start_silver_stream(spark: SparkSession, stream: DataFrame, silver_path: str
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, silver_path, epoch, run_date)
+        with adaptive_execution(batch.sparkSession):
+            write_epoch(batch, silver_path, epoch, run_date)
         if after_batch is not None:
             after_batch(epoch)
 

@@ -12,7 +12,7 @@ from reelflow.contracts import RAW_WATCH_SCHEMA
 from reelflow.plans import stages
 from reelflow.sources import compaction, storage
 from reelflow.sources.paged import PagedIngest
-from reelflow.streaming import sessions
+from reelflow.streaming import landing, sessions
 
 RUN = dt.date(2024, 7, 1)
 
@@ -72,6 +72,15 @@ def test_epochs_are_merged_and_the_stream_goes_on(spark):
     assert sessions.compact(spark, path) and len(bag(sessions.read_silver(spark, path))) == 21
 
 
+def test_a_micro_batch_writes_few_files_a_day(spark):
+    work = storage.work_dir(spark, "test_stream_files")
+    frame(spark, range(400)).write.parquet(f"{work}/source")
+    stream = landing.read_stream_dir(spark, f"{work}/source", RAW_WATCH_SCHEMA)
+    sessions.start_silver_stream(spark, stream, f"{work}/silver", f"{work}/checkpoint", RUN, rocksdb_state=False).awaitTermination()
+    assert set(files(sessions.stored(spark, f"{work}/silver")).values()) == {1}
+    assert sessions.read_silver(spark, f"{work}/silver").count() == 400
+
+
 def test_large_days_keep_several_files(spark):
     rows = frame(spark, range(4000))
     scan = rows.withColumn("file", F.concat(F.lit("f"), F.expr("substr(session_id, -1)")))
