@@ -31,14 +31,20 @@ def recommend_titles(watch: DataFrame, movies: DataFrame, count: int = 10, cauti
     lists = titles.withColumn("list", F.col("genre")).unionByName(titles.withColumn("list", F.lit(EVERY_GENRE)))
     charts = lists.withColumn("place", F.row_number().over(Window.partitionBy("list").orderBy(*first)))
 
-    # One row per viewer; the map has an entry for each genre they watched.
-    tastes = watched.groupBy("user_id", "genre").agg(F.count("*").alias("n")).groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "n"))).alias("taste"), F.sum("n").alias("total"))
-    places = tastes.select("*", F.explode(F.map_concat("taste", F.create_map(F.lit(EVERY_GENRE), "total"))).alias("list", "n")).select(
-        "user_id", "taste", "total", "list", F.explode(F.sequence(F.lit(1), (F.col("n") + count).cast("int"))).alias("place"))
-    own = F.coalesce(F.try_element_at("taste", F.col("genre")), F.lit(0))
-    new = places.join(charts, ["list", "place"]).where((F.col("list") != EVERY_GENRE) | (own == 0)).join(
-        watched.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    # One row per viewer with the lists they draw on: each genre they watched, without the titles ``seen``, and all titles, without
+    # the genres seen. No viewer reaches further down than the titles they watched and ``count`` more, so the charts end there and go
+    # to the viewers; a viewer's rows stay where they are.
+    genres = watched.groupBy("user_id", F.col("genre").alias("list")).agg(F.count("*").alias("n"), F.collect_list("movie_id").alias("seen"))
+    tastes = genres.groupBy("user_id").agg(F.collect_list(F.struct("list", "n", "seen")).alias("lists"), F.sum("n").alias("total"))
+    everything = F.struct(F.lit(EVERY_GENRE).alias("list"), F.col("total").alias("n"), F.col("lists.list").alias("seen"))
+    places = tastes.select("user_id", "total", F.inline(F.concat("lists", F.array(everything)))).select(
+        "*", F.explode(F.sequence(F.lit(1), (F.col("n") + count).cast("int"))).alias("place"))
+    reach = watched.groupBy("user_id").count().agg((F.max("count") + count).alias("reach"))
+    charts = charts.join(F.broadcast(reach), F.col("place") <= F.col("reach")).drop("reach")
+    general = F.col("list") == EVERY_GENRE
+    new = places.join(F.broadcast(charts), ["list", "place"]).where(
+        ~F.array_contains("seen", F.when(general, F.col("genre")).otherwise(F.col("movie_id"))))
+    own = F.when(general, 0).otherwise(F.col("n"))
     scored = new.withColumn("score", F.col("viewers") * (1 + own / (caution * F.col("share"))) * (caution / (F.col("total") + caution)))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), *first)
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("user_id", "rank", "movie_id", "title", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -63,3 +64,15 @@ def test_viewers_watch_what_is_recommended(spark, sf_medium):
 
 def test_no_sessions(spark):
     assert recommend_titles(spark.createDataFrame([], WATCH), spark.createDataFrame([("m1", "One", "War")], MOVIES)).isEmpty()
+
+
+def test_rows_of_viewers_are_not_dealt_out_by_place(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = recommend_titles(spark.createDataFrame([("u", "m")], WATCH), spark.createDataFrame([("m", "M", "War"), ("n", "N", "War")], MOVIES))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(list#\d+L?, place#", plan)
