@@ -78,6 +78,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct words of four letters or more and their count ``n``.
     """
+    # Words take little room but much work, so they are dealt out by number, not by size.
+    words = words.repartition(4 * words.sparkSession.sparkContext.defaultParallelism, "word")
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("word") - 1), lambda i: F.substr("word", i, F.lit(2))))
     counts = {r["b"]: r["c"] for r in words.select(pair.alias("p")).groupBy(
         (F.crc32(F.col("p").cast("binary")) % BUCKETS).alias("b")).agg(F.count("*").alias("c")).collect()}
@@ -95,8 +97,10 @@ def near_words(words: DataFrame) -> DataFrame:
     indexed = keyed(lambda word, pairs: [part for i, _ in pairs for part in shared_parts(word, i, len(word))])
     looked_up = keyed(lambda word, pairs: [part for i in choose_pivots(pairs) for size in range(len(word) - 1, len(word) + 2)
                                            for part in shared_parts(word, i, size)])
-    # A word finds those whose indexed pairs reach as far as its own; the others find it.
-    found = looked_up.alias("a").join(indexed.alias("b"), F.expr("a.key = b.key AND a.last <= b.last")).where(
+    # A word finds those whose indexed pairs reach as far as its own; the others find it. Spark takes the many keys of a word
+    # for as few rows as the words themselves, and would gather them on its driver for a broadcast. coalesce() saves a check
+    # for nulls, for which all keys would be worked out twice.
+    found = looked_up.alias("a").hint("merge").join(indexed.alias("b"), F.expr("a.key = b.key AND coalesce(a.last <= b.last, false)")).where(
         "levenshtein(a.word, b.word, 1) = 1")
     both = F.explode(F.array(F.expr("struct(a.word, b.word AS near, b.n AS near_n)"), F.expr("struct(b.word, a.word AS near, a.n AS near_n)")))
     return found.select(both.alias("p")).select("p.*").distinct()

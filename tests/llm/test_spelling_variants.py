@@ -81,3 +81,12 @@ def test_runs_and_counts(spark):
 
 def test_no_words(spark):
     assert sv.variants(spark.createDataFrame([], "word string, n bigint"), work_dir(spark, "test-variants")).collect() == []
+
+
+def test_keys_of_stored_words_are_not_broadcast(spark):
+    """A word has dozens of keys, so a small stored table of words may have more of them than Spark's driver can hold."""
+    path = work_dir(spark, "test-words")
+    spark.createDataFrame([("aaaaa", 3), ("aaaab", 9)], "word string, n bigint").write.parquet(path)
+    near = sv.near_words(spark.read.parquet(path))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, near.collect())) == [("aaaaa", "aaaab", 9), ("aaaab", "aaaaa", 3)]
