@@ -2,17 +2,13 @@
 
 Deduplication without a lateness bound: every version of a session may
 arrive at any time, and the survivor is the smallest cleaned row whatever
-the arrival order. The stream therefore keeps, in Spark's state store, the
-smallest version seen per ``session_id`` (a streaming ``min`` over a struct
-that orders every column ascending with NULLs last), and no watermark ever
-evicts it, so nothing is dropped for lateness. State is partitioned by
-session across the cluster and checkpointed with the query.
-
-Each micro-batch writes the winners it updated into silver under
+the arrival order. Each micro-batch keeps its smallest version per
+``session_id`` and writes it into silver under
 ``epoch=<batch id>/watch_date=<day>``, replacing only that epoch's directory,
 so a replayed batch lands in the same place once. Silver is read by keeping
-the smallest version per session over all epochs (merge on read); since the
-state only ever lowers a session's winner, this equals the state itself.
+the smallest version per session over all epochs (merge on read). The smallest
+of the batches' smallest versions is the smallest of all, so no state of
+earlier sessions is needed beside silver, and nothing is dropped for lateness.
 Many small epochs can be merged into one at any time (:func:`compact`).
 A static batch landing can seed silver as epoch -1.
 """
@@ -33,31 +29,17 @@ from reelflow.operators.cleaning import apply_contract, keep_smallest_per_key, s
 from reelflow.sources import compaction, storage
 
 KEY = WATCH_HISTORY.key
-VALUE_COLUMNS = [c for c in WATCH_HISTORY.columns if c != KEY]
 EPOCH = "epoch"
 SEED_EPOCH = -1
 COMPACTION_SCHEMA = StructType([StructField("number", LongType()), StructField("replaced", ArrayType(LongType()))])
 SILVER_SCHEMA = WATCH_HISTORY.schema(with_audit=True)
-# Keeps state on local disk with incremental checkpoints, so state that grows
-# with the number of sessions is not bounded by executor memory.
+# Keeps state on local disk with incremental checkpoints, so that it is not bounded by executor memory.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _ordering_struct() -> F.Column:
-    parts = []
-    for c in VALUE_COLUMNS:
-        parts += [F.col(c).isNull().alias(f"null_{c}"), F.col(c).alias(c)]
-    return F.struct(*parts)
-
-
-def smallest_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the smallest cleaned version per session seen so far."""
-    typed = apply_contract(stream, WATCH_HISTORY)
-    return (
-        typed.groupBy(KEY)
-        .agg(F.min(_ordering_struct()).alias("w"))
-        .select(KEY, *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS])
-    )
+def smallest_versions(rows: DataFrame) -> DataFrame:
+    """The smallest cleaned version of each session in the rows of a micro-batch."""
+    return keep_smallest_per_key(apply_contract(rows, WATCH_HISTORY), KEY)
 
 
 def write_epoch(df: DataFrame, silver_path: str, epoch: int, run_date: dt.date) -> None:
@@ -138,20 +120,19 @@ def start_silver_stream(spark: SparkSession, stream: DataFrame, silver_path: str
                         available_now: bool = True, rocksdb_state: bool = True) -> StreamingQuery:
     """Start maintaining silver sessions from ``stream``; ``after_batch`` runs after each epoch.
 
-    ``rocksdb_state`` selects the RocksDB state store for the query (the
-    provider is fixed by the checkpoint when the query first starts).
+    Silver itself needs no state. ``rocksdb_state`` selects the RocksDB state store for steps of ``stream`` that keep
+    some (the provider is fixed by the checkpoint when the query first starts).
     """
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, epoch: int) -> None:
         with adaptive_execution(batch.sparkSession):
-            write_epoch(batch, silver_path, epoch, run_date)
+            write_epoch(smallest_versions(batch), silver_path, epoch, run_date)
         if after_batch is not None:
             after_batch(epoch)
 
-    writer = (smallest_versions(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(write))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 

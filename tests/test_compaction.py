@@ -81,6 +81,19 @@ def test_a_micro_batch_writes_few_files_a_day(spark):
     assert sessions.read_silver(spark, f"{work}/silver").count() == 400
 
 
+def test_versions_in_different_micro_batches_need_no_state(spark):
+    """Silver keeps the smallest version whether it came first or last, and the checkpoint doesn't grow with the sessions."""
+    work = storage.work_dir(spark, "test_stream_versions")
+    for numbers, minutes in ((range(8), "5"), (range(4, 12), "7"), (range(2), "3")):
+        frame(spark, numbers, minutes=minutes).coalesce(1).write.mode("append").parquet(f"{work}/source")
+    stream = landing.read_stream_dir(spark, f"{work}/source", RAW_WATCH_SCHEMA, 1)
+    sessions.start_silver_stream(spark, stream, f"{work}/silver", f"{work}/checkpoint", RUN, rocksdb_state=False).awaitTermination()
+    assert len(sessions.epochs(spark, f"{work}/silver")) == 3
+    kept = {r.session_id: r.watch_duration_minutes for r in sessions.read_silver(spark, f"{work}/silver").collect()}
+    assert kept == {f"s{i}": 3 if i < 2 else 5 if i < 8 else 7 for i in range(12)}
+    assert not storage.path_exists(spark, f"{work}/checkpoint/state")
+
+
 def test_large_days_keep_several_files(spark):
     rows = frame(spark, range(4000))
     scan = rows.withColumn("file", F.concat(F.lit("f"), F.expr("substr(session_id, -1)")))
