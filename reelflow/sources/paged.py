@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
@@ -55,9 +55,19 @@ def _day():
     return F.expr("try_cast(watch_date AS DATE)")
 
 
-def page_order(columns: list[str]):
-    """Sort expressions of the page order over the source's columns."""
-    first = [_day().asc_nulls_last(), F.col("session_id").asc_nulls_last()]
+def _on(days: set) -> Column:
+    """Whether a row lies on one of the days; None stands for rows without a readable day."""
+    dated = [d for d in days if d is not None]
+    on_days = _day().isin(dated) if dated else F.lit(False)
+    return on_days | _day().isNull() if None in days else on_days
+
+
+def page_order(columns: list[str], day: Column | None = None):
+    """Sort expressions of the page order over the source's columns; ``day`` may name a column that holds the day already.
+
+    A sort works its expressions out anew in every comparison, so large sorts should read the text of the day only once.
+    """
+    first = [(_day() if day is None else day).asc_nulls_last(), F.col("session_id").asc_nulls_last()]
     rest = [F.col(f"`{c}`").asc_nulls_last() for c in columns if c != "session_id"]
     return first + rest
 
@@ -153,10 +163,9 @@ class PagedIngest:
         the day partitions.
         """
         source = self._typed(source)
-        order = page_order(self.schema.fieldNames())
         loaded = self.committed() if loaded is None else loaded
         if loaded is None:
-            return source.orderBy(*order).limit(self.page_size)
+            return self._first_page(source)
         days = self.pending_days(source, loaded) if days is None else days
         chosen, total = [], 0
         for day, n in days:
@@ -166,12 +175,25 @@ class PagedIngest:
                 break
         if not chosen:
             return source.limit(0)
-        dated = [d for d in chosen if d is not None]
-        on_days = _day().isin(dated) if dated else F.lit(False)
-        if None in chosen:
-            on_days = on_days | _day().isNull()
-        pending = source.where(on_days).exceptAll(loaded.where(on_days))
-        return pending.orderBy(*order).limit(self.page_size)
+        on_days = _on(set(chosen))
+        return self._first_page(source.where(on_days).exceptAll(loaded.where(on_days)))
+
+    def _first_page(self, pending: DataFrame) -> DataFrame:
+        order = page_order(self.schema.fieldNames(), F.col("__day"))
+        return pending.withColumn("__day", _day()).orderBy(*order).limit(self.page_size).drop("__day")
+
+    def _pending(self, source: DataFrame, loaded: DataFrame | None) -> DataFrame:
+        """All source rows not yet loaded.
+
+        Only days that are loaded in part take part in the multiset difference: a day without loaded rows is pending as a
+        whole, and one with as many rows in bronze as in the source is done.
+        """
+        if loaded is None:
+            return source
+        days = {day for day, _ in self.pending_days(source, loaded)}
+        begun = days & {r["d"] for r in loaded.select(_day().alias("d")).distinct().collect()}
+        untouched = source.where(_on(days - begun))
+        return untouched.unionByName(source.where(_on(begun)).exceptAll(loaded.where(_on(begun)))) if begun else untouched
 
     def run(self, source: DataFrame) -> PageResult:
         """Load one page; an empty page writes nothing and leaves the cursor as it is."""
@@ -251,10 +273,10 @@ class PagedIngest:
 
         Places have gaps between the sorted parts; the size of each part is all that the pages are worked out from.
         """
-        source, loaded, order = self._typed(source), self.committed(), page_order(self.schema.fieldNames())
-        pending = source if loaded is None else source.exceptAll(loaded)
+        pending, order = self._pending(self._typed(source), self.committed()), page_order(self.schema.fieldNames(), F.col("__day"))
         path = storage.work_dir(self.spark, "backlog")
-        pending.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
+        pending.withColumn("__day", _day()).repartitionByRange(*order).sortWithinPartitions(*order).drop("__day").withColumn(
+            "place", F.monotonically_increasing_id()).write.parquet(path)
         backlog = self.spark.read.schema(StructType([*self.schema.fields, StructField("place", LongType())])).parquet(path)
         part = F.shiftright("place", 33)
         sizes = sorted(map(tuple, backlog.groupBy(part.alias("part")).count().collect()))

@@ -136,6 +136,22 @@ def test_pages_of_a_stopped_drain_are_replaced(spark, bronze, monkeypatch):
     assert bag(ingest.committed()) == bag(grown) and ingest.cursor() == 75
 
 
+def test_a_drain_compares_only_days_loaded_in_part(spark, bronze, monkeypatch):
+    src = frame(spark, make_rows(45))
+    ingest, compared = PagedIngest(spark, bronze, page_size=3), []
+    ingest.drain(src, max_runs=1)
+    begun = {r.watch_date for r in ingest.committed().collect()}
+    full_difference = type(src).exceptAll
+
+    def difference(rows, loaded):
+        compared.extend(r.watch_date for r in rows.collect())
+        return full_difference(rows, loaded)
+
+    monkeypatch.setattr(type(src), "exceptAll", difference)
+    ingest.drain(src)
+    assert set(compared) <= begun and bag(ingest.committed()) == bag(src)
+
+
 def _landings(spark, rows):
     return {"batch": frame(spark, rows), "stream": None}
 
