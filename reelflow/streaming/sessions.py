@@ -72,15 +72,18 @@ def seed_silver(batch_landing: DataFrame, silver_path: str, run_date: dt.date) -
     write_epoch(keep_smallest_per_key(typed, KEY), silver_path, SEED_EPOCH, run_date)
 
 
+def replaced_epochs(spark: SparkSession, silver_path: str) -> list[int]:
+    """Epochs whose rows a compaction has merged into another one."""
+    log = storage.read_optional(spark, f"{silver_path}/_compactions", COMPACTION_SCHEMA)
+    last = None if log is None else log.orderBy(F.desc("number")).first()
+    return [] if last is None else last["replaced"]
+
+
 def stored(spark: SparkSession, silver_path: str) -> DataFrame | None:
     """The scan of all epochs that count, with their number: those that no compaction has replaced."""
     schema = StructType([StructField(EPOCH, LongType(), True), *SILVER_SCHEMA.fields])
     df = storage.read_optional(spark, silver_path, schema)
-    log = storage.read_optional(spark, f"{silver_path}/_compactions", COMPACTION_SCHEMA)
-    if df is None or log is None:
-        return df
-    last = log.orderBy(F.desc("number")).first()
-    replaced = {} if last is None else last["replaced"]
+    replaced = [] if df is None else replaced_epochs(spark, silver_path)
     return df.where(~F.col(EPOCH).isin(replaced)) if replaced else df
 
 
@@ -111,7 +114,12 @@ def compact(spark: SparkSession, silver_path: str, rows_per_file: int = compacti
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Silver sessions: the smallest version per session over every written epoch."""
+    """Silver sessions: the smallest version per session over every written epoch.
+
+    An epoch holds each session once, so a table of a single one, as compaction leaves it, is read as it is.
+    """
+    if len(set(epochs(spark, silver_path)) - set(replaced_epochs(spark, silver_path))) == 1:
+        return read_versions(spark, silver_path)
     return keep_smallest_per_key(read_versions(spark, silver_path), KEY, order=WATCH_HISTORY.columns)
 
 

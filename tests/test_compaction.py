@@ -72,6 +72,16 @@ def test_epochs_are_merged_and_the_stream_goes_on(spark):
     assert sessions.compact(spark, path) and len(bag(sessions.read_silver(spark, path))) == 21
 
 
+def test_a_single_epoch_is_read_as_it_is(spark):
+    path = f"{storage.work_dir(spark, 'test_compact')}/silver"
+    ranked = lambda: "Window" in sessions.read_silver(spark, path)._jdf.queryExecution().toString()
+    for epoch in range(2):
+        sessions.write_epoch(stages.merge_landings([frame(spark, range(8), minutes=str(9 - epoch))]), path, epoch, RUN)
+    assert ranked()
+    assert sessions.compact(spark, path) and not ranked()
+    assert {r.session_id: r.watch_duration_minutes for r in sessions.read_silver(spark, path).collect()} == {f"s{i}": 8 for i in range(8)}
+
+
 def test_a_micro_batch_writes_few_files_a_day(spark):
     work = storage.work_dir(spark, "test_stream_files")
     frame(spark, range(400)).write.parquet(f"{work}/source")
