@@ -17,6 +17,10 @@ from reelflow.contracts import AUDIT_COLUMNS, RULE_TYPES, SOURCE_SYSTEM, TableCo
 from reelflow.functions import casts, text
 
 
+# Log2 of the number of words in which repeated keys are marked: 64 million marks take up to some 50 MB.
+WORD_BITS = 20
+
+
 class ContractViolation(ValueError):
     """A landing lacks a column its contract requires."""
 
@@ -98,6 +102,32 @@ def keep_smallest_per_key(df: DataFrame, key: str, order: list[str] | None = Non
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
+def _place(key: Column) -> tuple[Column, Column]:
+    """Where a key is marked: the number of a 64-bit word, and its bit there."""
+    digest = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    return F.shiftrightunsigned(digest, 64 - WORD_BITS), bit
+
+
+def mark_repeated(keys: DataFrame) -> DataFrame:
+    """Marks for the keys, a single column, that occur more than once; at most ``2 ** WORD_BITS`` rows, however many keys there are.
+
+    Only digests of the keys are moved. Other keys may share a mark.
+    """
+    key = F.col(f"`{keys.columns[0]}`")
+    repeated = keys.groupBy(F.xxhash64(key).alias("digest"), *[c.alias(n) for c, n in zip(_place(key), ("word", "bit"))]).agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1")
+    return repeated.groupBy(F.col("word").alias("__word")).agg(F.bit_or("bit").alias("__marks"))
+
+
+def split_by_marks(df: DataFrame, key: Column, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key has no mark, rows whose key has one). The marks are few enough for every task to hold them."""
+    word, bit = _place(key)
+    marked = df.join(F.broadcast(marks), word == F.col("__word"), "left")
+    hit = F.coalesce(F.col("__marks"), F.lit(0)).bitwiseAND(bit) != 0
+    return tuple(marked.where(c).drop("__word", "__marks") for c in (~hit, hit))
+
+
 def stamp(df: DataFrame, run_date: dt.date) -> DataFrame:
     """Add the audit columns: the run date and the source system label."""
     (date_col, _), (system_col, _) = AUDIT_COLUMNS

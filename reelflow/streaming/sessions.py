@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from reelflow.contracts import WATCH_HISTORY
-from reelflow.operators.cleaning import apply_contract, keep_smallest_per_key, stamp
+from reelflow.operators.cleaning import apply_contract, keep_smallest_per_key, mark_repeated, split_by_marks, stamp
 from reelflow.sources import compaction, storage
 
 KEY = WATCH_HISTORY.key
@@ -116,11 +116,14 @@ def compact(spark: SparkSession, silver_path: str, rows_per_file: int = compacti
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Silver sessions: the smallest version per session over every written epoch.
 
-    An epoch holds each session once, so a table of a single one, as compaction leaves it, is read as it is.
+    An epoch holds each session once, so a table of a single one, as compaction leaves it, is read as it is. Of several, only
+    sessions that more than one epoch holds are compared; all others are read where they are, and only in the columns asked for.
     """
+    versions = read_versions(spark, silver_path)
     if len(set(epochs(spark, silver_path)) - set(replaced_epochs(spark, silver_path))) == 1:
-        return read_versions(spark, silver_path)
-    return keep_smallest_per_key(read_versions(spark, silver_path), KEY, order=WATCH_HISTORY.columns)
+        return versions
+    single, several = split_by_marks(versions, F.col(KEY), mark_repeated(versions.select(KEY)))
+    return single.unionByName(keep_smallest_per_key(several, KEY, order=WATCH_HISTORY.columns))
 
 
 def start_silver_stream(spark: SparkSession, stream: DataFrame, silver_path: str, checkpoint_path: str,

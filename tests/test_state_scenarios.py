@@ -252,3 +252,22 @@ def test_landing_lag_percentiles(spark):
 
 def test_slices_number_every_key_once():
     assert slice_predicates("k", ["b", "B"]) == [f"CASE WHEN \"k\" < 'B' THEN 0 WHEN \"k\" < 'b' THEN 1 ELSE 2 END = {n}" for n in range(3)]
+
+
+def test_only_sessions_of_several_epochs_are_compared(spark, layout, monkeypatch):
+    silver, compared = layout.silver("watch_history"), []
+    later = [(r[0], "a", *r[2:]) for r in make_rows(3, start=18)]
+    nameless = [(None, user, *make_rows(1)[0][2:]) for user in ("u8", "u7")]
+    for epoch, rows in enumerate((make_rows(20) + nameless[:1], make_rows(10, start=20) + later[:2] + nameless[1:])):
+        sessions.write_epoch(stages.merge_landings([frame(spark, rows)]), silver, epoch, RUN)
+    smallest = sessions.keep_smallest_per_key
+
+    def keep(df, *args, **kwargs):
+        compared.extend(r.session_id for r in df.collect())
+        return smallest(df, *args, **kwargs)
+
+    monkeypatch.setattr(sessions, "keep_smallest_per_key", keep)
+    users = {r.session_id: r.user_id for r in sessions.read_silver(spark, silver).collect()}
+    assert sessions.read_silver(spark, silver).count() == len(users) == 31
+    assert (users["s0018"], users["s0019"], users["s0017"], users[None]) == ("a", "a", "u2", "u7")
+    assert set(compared) == {"s0018", "s0019", None}
